@@ -97,3 +97,20 @@ def norm_currency(col: str | Column = "currency") -> Column:
 
 def norm_channel(col: str | Column = "channel") -> Column:
     return lower_trim(col)
+
+
+# Declared schemas of the raw inputs, so readers never infer types.
+TRANSFER_SCHEMA = (
+    "transfer_id bigint, src_account_id bigint, dst_account_id bigint, amount decimal(18,2), "
+    "fee decimal(12,2), currency string, channel string, status string, "
+    "created_at timestamp_ntz, ingested_at timestamp_ntz, memo string, tags array<string>, "
+    "geo struct<lat:double,lon:double,city:string>")
+ACCOUNT_UPDATE_SCHEMA = (
+    "update_id bigint, account_id bigint, field string, new_value string, op string, "
+    "source string, changed_at timestamp_ntz, recorded_at timestamp_ntz")
+FEED_SCHEMA = "feed_partition int, msg_offset bigint, received_at timestamp_ntz, payload string"
+# Fields of a feed payload; tx, from and to must be JSON integers, amount may be
+# a number or a numeric string (read as text and converted afterwards).
+PAYLOAD_SCHEMA = (
+    "tx bigint, `from` bigint, `to` bigint, amount string, ccy string, ts string, "
+    "meta struct<device:string>")

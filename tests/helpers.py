@@ -34,6 +34,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits: int):
+    v = _plain(v)
     if isinstance(v, Decimal):
         v = float(v)
     if isinstance(v, float):
@@ -47,7 +48,18 @@ def _norm(v, digits: int):
     return v
 
 
+def _plain(v):
+    if hasattr(v, "asDict"):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
+    if isinstance(v, list):
+        return [_plain(x) for x in v]
+    return v
+
+
 def _close(a, b, rel: float) -> bool:
+    a, b = _plain(a), _plain(b)
     if isinstance(a, Decimal):
         a = float(a)
     if isinstance(b, Decimal):
