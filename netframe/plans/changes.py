@@ -113,3 +113,26 @@ def account_history(spark: SparkSession, data_dir: str, target: str | None = Non
     base = target or work_dir(spark, "account-history")
     out.write.mode("errorifexists").parquet(base)
     return spark.read.parquet(base)
+
+
+ACCOUNT_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM account_updates
+           WHERE field IN ('status', 'risk_tier') AND account_id IN (SELECT account_id FROM accounts)),
+w AS (SELECT account_id, field, changed_at, lower(trim(new_value)) AS v FROM u
+      QUALIFY row_number() OVER (PARTITION BY account_id, field, changed_at ORDER BY update_id DESC) = 1),
+i AS (SELECT account_id, changed_at,
+             bool_or(field = 'status') AS hs, max(v) FILTER (WHERE field = 'status') AS vs,
+             bool_or(field = 'risk_tier') AS hr, max(v) FILTER (WHERE field = 'risk_tier') AS vr
+      FROM w GROUP BY 1, 2),
+s AS (SELECT account_id, changed_at,
+        (last_value(CASE WHEN hs THEN {'v': vs} END IGNORE NULLS) OVER o).v AS status,
+        (last_value(CASE WHEN hr THEN {'v': vr} END IGNORE NULLS) OVER o).v AS risk_tier
+      FROM i WINDOW o AS (PARTITION BY account_id ORDER BY changed_at
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+v AS (SELECT *, lag(status) OVER o AS ps, lag(risk_tier) OVER o AS pr, row_number() OVER o AS rn
+      FROM s WINDOW o AS (PARTITION BY account_id ORDER BY changed_at)),
+k AS (SELECT account_id, changed_at AS valid_from,
+             lead(changed_at) OVER (PARTITION BY account_id ORDER BY changed_at) AS valid_to, status, risk_tier
+      FROM v WHERE rn = 1 OR status IS DISTINCT FROM ps OR risk_tier IS DISTINCT FROM pr)
+SELECT *, valid_to IS NULL AS is_current FROM k
+"""

@@ -211,6 +211,22 @@ def account_score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return tb.correlate(a, SCORES)
 
 
+ACCOUNT_SCORE_CORRELATIONS_SQL = """
+WITH a AS (SELECT CASE WHEN isnan(kyc_score) THEN NULL ELSE kyc_score END AS k,
+                  CASE WHEN isnan(device_score) THEN NULL ELSE device_score END AS d,
+                  CASE WHEN isnan(velocity_score) THEN NULL ELSE velocity_score END AS v FROM accounts),
+p AS (SELECT 'kyc_score' AS x, 'device_score' AS y, k AS a, d AS b FROM a
+      UNION ALL SELECT 'kyc_score', 'velocity_score', k, v FROM a
+      UNION ALL SELECT 'device_score', 'velocity_score', d, v FROM a),
+q AS (SELECT x, y, a, b FROM p WHERE a IS NOT NULL AND b IS NOT NULL)
+SELECT x, y, count(*)::BIGINT AS n_pairs,
+       CASE WHEN count(*) >= 2 THEN covar_samp(a, b) END AS covariance,
+       CASE WHEN count(*) >= 2 AND stddev_samp(a) > 0 AND stddev_samp(b) > 0
+            THEN covar_samp(a, b) / (stddev_samp(a) * stddev_samp(b)) END AS correlation
+FROM q GROUP BY x, y
+"""
+
+
 # ---------------------------------------------------------------------------
 def clean_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """NaN to NULL, default device score 0.5, drop accounts without kyc or country."""
@@ -245,6 +261,21 @@ def standardize_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select("account_id", "country", "kyc_z", "kyc_minmax", "velocity_log", "device_clip")
 
 
+STANDARDIZE_ACCOUNT_SCORES_SQL = """
+WITH a AS (SELECT account_id, upper(trim(country_code)) AS country,
+                  CASE WHEN isnan(kyc_score) THEN NULL ELSE kyc_score END AS k,
+                  CASE WHEN isnan(device_score) THEN NULL ELSE device_score END AS d,
+                  CASE WHEN isnan(velocity_score) THEN NULL ELSE velocity_score END AS v FROM accounts),
+g AS (SELECT country, avg(k) AS m, stddev_samp(k) AS sd, min(k) AS mn, max(k) AS mx, count(k) AS n
+      FROM a GROUP BY country)
+SELECT account_id, a.country,
+       CASE WHEN n >= 2 AND sd > 0 THEN (k - m) / sd END AS kyc_z,
+       CASE WHEN mx > mn THEN (k - mn) / (mx - mn) END AS kyc_minmax,
+       ln(1 + v) AS velocity_log, least(greatest(d, 0.05), 0.95) AS device_clip
+FROM a JOIN g ON a.country IS NOT DISTINCT FROM g.country
+"""
+
+
 # ---------------------------------------------------------------------------
 def _received_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     t = current(spark, data_dir, ["dst_account_id", "status"]).filter(F.col("status") == "completed")
@@ -373,6 +404,23 @@ def fill_fx_daily(spark: SparkSession, data_dir: str, start: str = "2025-01-01",
             .select("currency", "day", "close", "ffill", "linear"))
 
 
+FILL_FX_DAILY_SQL = """
+WITH q AS (SELECT currency, quoted_at, usd_per_unit FROM fx_rates WHERE usd_per_unit IS NOT NULL),
+c AS (SELECT currency, quoted_at::DATE AS day, arg_max(usd_per_unit, quoted_at) AS close FROM q GROUP BY 1, 2),
+cal AS (SELECT cu.currency, g.day::DATE AS day FROM (SELECT DISTINCT currency FROM q) cu,
+        generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2026-06-30', INTERVAL 1 DAY) g(day)),
+x AS (SELECT cal.currency, cal.day, p.day AS pd, p.close AS pc FROM cal
+      ASOF LEFT JOIN c p ON cal.currency = p.currency AND cal.day >= p.day),
+y AS (SELECT x.*, n.day AS nd, n.close AS nc FROM x
+      ASOF LEFT JOIN c n ON x.currency = n.currency AND x.day <= n.day)
+SELECT y.currency, y.day, c.close, y.pc AS ffill,
+       CASE WHEN c.close IS NOT NULL THEN c.close
+            WHEN y.pc IS NULL OR y.nc IS NULL THEN NULL
+            ELSE y.pc + (y.nc - y.pc) * (y.day - y.pd) / (y.nd - y.pd) END AS linear
+FROM y LEFT JOIN c ON c.currency = y.currency AND c.day = y.day
+"""
+
+
 # ---------------------------------------------------------------------------
 def retained_senders(spark: SparkSession, data_dir: str,
                      first=("2025-10-01", "2025-12-31"),

@@ -151,6 +151,23 @@ def fx_m4_downsample(spark: SparkSession, data_dir: str, buckets: int = 200,
     return ch.downsample(q, ["currency"], "quoted_at", "usd_per_unit", buckets, start, end)
 
 
+FX_M4_DOWNSAMPLE_SQL = """
+WITH q AS (SELECT DISTINCT currency, quoted_at, usd_per_unit FROM fx_rates WHERE usd_per_unit IS NOT NULL),
+b AS (SELECT *, floor((epoch_us(quoted_at) - epoch_us(TIMESTAMP '2024-12-25')) / 238896000000)::INT AS bucket
+      FROM q WHERE quoted_at >= TIMESTAMP '2024-12-25' AND quoted_at < TIMESTAMP '2026-07-01'),
+r AS (SELECT *,
+        row_number() OVER (PARTITION BY currency, bucket ORDER BY quoted_at) = 1 AS f,
+        row_number() OVER (PARTITION BY currency, bucket ORDER BY quoted_at DESC) = 1 AS l,
+        row_number() OVER (PARTITION BY currency, bucket ORDER BY usd_per_unit, quoted_at) = 1 AS mn,
+        row_number() OVER (PARTITION BY currency, bucket ORDER BY usd_per_unit DESC, quoted_at) = 1 AS mx
+      FROM b)
+SELECT currency, bucket, quoted_at, usd_per_unit,
+       list_filter([CASE WHEN f THEN 'first' END, CASE WHEN l THEN 'last' END,
+                    CASE WHEN mn THEN 'min' END, CASE WHEN mx THEN 'max' END], lambda x: x IS NOT NULL) AS roles
+FROM r WHERE f OR l OR mn OR mx
+"""
+
+
 # ---------------------------------------------------------------------------
 def currency_share_chart(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Pie-chart shares of settled transfers per currency (top k and 'other')."""
@@ -244,6 +261,26 @@ def period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
                   (dt.datetime(2026, 5, 1), dt.datetime(2026, 6, 1)), measures)
 
 
+PERIOD_KPIS_SQL = f"""
+WITH {CURRENT_SQL},
+t AS (SELECT *, CASE WHEN created_at >= TIMESTAMP '2026-06-01' AND created_at < TIMESTAMP '2026-07-01' THEN 'c'
+                     WHEN created_at >= TIMESTAMP '2026-05-01' AND created_at < TIMESTAMP '2026-06-01' THEN 'p'
+                END AS per FROM cur WHERE status = 'completed'),
+m AS (
+  SELECT 'n_transfers' AS measure, count(*) FILTER (WHERE per = 'c')::DOUBLE AS cur_v,
+         count(*) FILTER (WHERE per = 'p')::DOUBLE AS prev_v FROM t
+  UNION ALL SELECT 'n_senders', count(DISTINCT src_account_id) FILTER (WHERE per = 'c'),
+         count(DISTINCT src_account_id) FILTER (WHERE per = 'p') FROM t
+  UNION ALL SELECT 'n_receivers', count(DISTINCT dst_account_id) FILTER (WHERE per = 'c'),
+         count(DISTINCT dst_account_id) FILTER (WHERE per = 'p') FROM t
+  UNION ALL SELECT 'usd_volume',
+         sum(amount) FILTER (WHERE per = 'c' AND upper(trim(currency)) = 'USD')::DOUBLE,
+         sum(amount) FILTER (WHERE per = 'p' AND upper(trim(currency)) = 'USD')::DOUBLE FROM t)
+SELECT measure, cur_v AS current, prev_v AS previous, cur_v - prev_v AS change,
+       CASE WHEN prev_v <> 0 THEN (cur_v - prev_v) / prev_v END AS pct_change FROM m
+"""
+
+
 def transfer_page(spark: SparkSession, data_dir: str, size: int = 50,
                   cursor=(dt.datetime(2026, 3, 1), 0)) -> DataFrame:
     """The next newest-first page of current transfers after a cursor."""
