@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netframe.operators.tables import attach_totals, broadcast_if_small, exact_quantiles
+from netframe.functions.time import ntz, wall_micros
 
 
 def _col(c: str | Column) -> Column:
@@ -173,8 +174,8 @@ def downsample(df: DataFrame, keys: Sequence[str], ts: str, value: str, buckets:
     keys = list(keys)
     span = dt.datetime.fromisoformat(end) - dt.datetime.fromisoformat(start)
     span_us = span.days * 86_400_000_000 + span.seconds * 1_000_000 + span.microseconds
-    t0 = F.unix_micros(F.lit(start).cast("timestamp"))
-    t = F.unix_micros(F.col(ts).cast("timestamp"))
+    t0 = wall_micros(ntz(start))
+    t = wall_micros(ts)
     if span_us % buckets == 0:
         # whole-microsecond bucket length: exact bucket edges
         bucket = F.floor((t - t0) / F.lit(span_us // buckets)).cast("int")
@@ -186,7 +187,7 @@ def downsample(df: DataFrame, keys: Sequence[str], ts: str, value: str, buckets:
     agg = b.groupBy(*keys, "bucket").agg(
         F.min_by(point, F.col(ts)).alias("first"), F.max_by(point, F.col(ts)).alias("last"),
         F.min_by(point, F.struct(F.col(value), F.col(ts))).alias("min"),
-        F.max_by(point, F.struct(F.col(value), -F.unix_micros(F.col(ts).cast("timestamp"))))
+        F.max_by(point, F.struct(F.col(value), -wall_micros(ts)))
         .alias("max"))
     roles = ["first", "last", "min", "max"]
     tagged = agg.select(*keys, "bucket", F.explode(F.array(*[

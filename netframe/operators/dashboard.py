@@ -15,27 +15,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netframe.operators.tables import attach_totals
+from netframe.functions.time import literal_like
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def predicate(column: str | Column, selection: Mapping | None) -> Column:
-    """The test one selection puts on one column (TRUE when empty)."""
+def predicate(column: str | Column, selection: Mapping | None, data_type=None) -> Column:
+    """The test one selection puts on one column (TRUE when empty).
+
+    With ``data_type`` given, bounds are cast to the column's type, so a
+    wall-clock bound compares as wall-clock time in any session zone."""
     c = _col(column)
     if not selection:
         return F.lit(True)
+
+    def lit(v):
+        return literal_like(v, data_type) if data_type is not None else F.lit(v)
+
     tests = []
     if "in" in selection and selection["in"] is not None:
         tests.append(c.isin(list(selection["in"])))
     if "between" in selection:
         lo, hi = selection["between"]
-        tests.append(c.between(F.lit(lo), F.lit(hi)))
+        tests.append(c.between(lit(lo), lit(hi)))
     if "from" in selection:
-        tests.append(c >= F.lit(selection["from"]))
+        tests.append(c >= lit(selection["from"]))
     if "until" in selection:
-        tests.append(c < F.lit(selection["until"]))
+        tests.append(c < lit(selection["until"]))
     if "contains" in selection:
         tests.append(F.lower(c).contains(str(selection["contains"]).lower()))
     out = F.lit(True)
@@ -51,7 +59,8 @@ def apply_filters(df: DataFrame, selections: Mapping[str, Mapping | None],
     columns = columns or {}
     cond = F.lit(True)
     for name, sel in selections.items():
-        cond = cond & predicate(columns.get(name, F.col(name)), sel)
+        expr = columns.get(name, F.col(name))
+        cond = cond & predicate(expr, sel, df.select(expr).schema[0].dataType)
     return df.filter(cond)
 
 
@@ -99,8 +108,9 @@ def kpi(df: DataFrame, ts: str | Column, current: tuple, previous: tuple,
     ``count_distinct`` or ``sum``. One aggregate pass computes both periods.
     """
     t = _col(ts)
-    in_cur = (t >= F.lit(current[0])) & (t < F.lit(current[1]))
-    in_prev = (t >= F.lit(previous[0])) & (t < F.lit(previous[1]))
+    kind = df.select(t).schema[0].dataType
+    in_cur = (t >= literal_like(current[0], kind)) & (t < literal_like(current[1], kind))
+    in_prev = (t >= literal_like(previous[0], kind)) & (t < literal_like(previous[1], kind))
     aggs = []
     for name, (kind, col) in measures.items():
         for tag, cond in (("cur", in_cur), ("prev", in_prev)):
@@ -137,9 +147,10 @@ def page(df: DataFrame, order: Sequence[tuple[str, bool]], after: Sequence | Non
         eq = F.lit(True)
         cond = F.lit(False)
         for (c, desc), v in zip(order, after):
-            beyond = F.col(c) < F.lit(v) if desc else F.col(c) > F.lit(v)
+            lit = literal_like(v, df.schema[c].dataType)
+            beyond = F.col(c) < lit if desc else F.col(c) > lit
             cond = cond | (eq & beyond)
-            eq = eq & (F.col(c) == F.lit(v))
+            eq = eq & (F.col(c) == lit)
     cols = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
     rows = (df.filter(cond) if cond is not None else df).orderBy(*cols).limit(size)
     # at most ``size`` rows: number them in one sorted window

@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from netframe.functions.time import truncate, wall_micros
 from pyspark.sql import types as T
 
 # Largest row count a helper broadcasts after checking the size.
@@ -378,12 +379,12 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], ts: str, value: str) -> DataFr
     w = Window.partitionBy(*keys).orderBy(ts)
     before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    known_t = F.when(F.col(value).isNotNull(), F.unix_micros(F.col(ts).cast("timestamp")))
+    known_t = F.when(F.col(value).isNotNull(), wall_micros(ts))
     prev_v = F.last(value, ignorenulls=True).over(before)
     next_v = F.first(value, ignorenulls=True).over(after)
     prev_t = F.last(known_t, ignorenulls=True).over(before)
     next_t = F.first(known_t, ignorenulls=True).over(after)
-    t = F.unix_micros(F.col(ts).cast("timestamp"))
+    t = wall_micros(ts)
     linear = F.when(F.col(value).isNotNull(), F.col(value)).when(
         next_t == prev_t, prev_v).otherwise(
         prev_v + (next_v - prev_v) * (t - prev_t) / (next_t - prev_t))
@@ -432,7 +433,7 @@ def resample(df: DataFrame, keys: Sequence[str], ts: str, unit: str,
     """
     keys = list(keys)
     step = F.expr(f"INTERVAL 1 {unit.upper()}")
-    b = df.withColumn("bucket", F.date_trunc(unit, F.col(ts)))
+    b = df.withColumn("bucket", truncate(unit, ts))
     agg = b.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("n"),
                                           *[m.alias(n) for n, m in measures.items()])
     lo = F.lit(start).cast(b.schema["bucket"].dataType) if start is not None else F.min("bucket")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netframe.functions.text import lower_trim, upper_trim
+from netframe.functions.time import seconds_between, wall_micros
 from netframe.operators import tables as tb
 from netframe.plans.common import current, settled_usd, with_usd
 from netframe.sources.payments import load, norm_channel, norm_currency
@@ -32,7 +33,7 @@ q AS (
 
 
 def _micros(c: str):
-    return F.unix_micros(F.col(c).cast("timestamp"))
+    return wall_micros(c)
 
 
 def _no_nan(c: str):
@@ -334,10 +335,9 @@ def sender_transfer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("src_account_id").orderBy("created_at", "transfer_id")
     prev_at = F.lag("created_at").over(w)
     prev_amount = F.lag("amount").over(w)
-    micros = F.unix_micros(F.col("created_at").cast("timestamp"))
     return t.select(
         "transfer_id", "src_account_id", "created_at", prev_at.alias("prev_created_at"),
-        ((micros - F.unix_micros(prev_at.cast("timestamp"))) / 1e6).alias("gap_seconds"),
+        seconds_between(prev_at, "created_at").alias("gap_seconds"),
         "amount", (F.col("amount") - prev_amount).alias("amount_change"),
         F.when(prev_amount != 0, F.col("amount").cast("double") / prev_amount.cast("double") - 1)
         .alias("amount_ratio"))
@@ -361,7 +361,7 @@ def rolling_sender_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per USD transfer: trailing-24h count and sum, and mean of the last five amounts."""
     t = (current(spark, data_dir, ["src_account_id", "created_at", "amount", "currency"])
          .filter(F.col("src_account_id").isNotNull() & (norm_currency() == "USD"))
-         .withColumn("_us", F.unix_micros(F.col("created_at").cast("timestamp"))))
+         .withColumn("_us", wall_micros("created_at")))
     day_us = 86_400_000_000
     w24 = Window.partitionBy("src_account_id").orderBy("_us").rangeBetween(-day_us + 1, 0)
     last5 = (Window.partitionBy("src_account_id").orderBy("created_at", "transfer_id")

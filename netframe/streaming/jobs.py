@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netframe.functions.text import lower_trim, upper_trim
+from netframe.functions.time import truncate, wall_micros
 from netframe.plans.quality import good_feed_transfers, parse_payloads
 from netframe.session import work_dir
 from netframe.sources.payments import (
@@ -24,7 +25,7 @@ from netframe.streaming.state import BatchLog, run_to_end, table_stream
 
 def _hour(c: str):
     """Start of the clock hour, as wall-clock time."""
-    return F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
+    return truncate("hour", c)
 
 
 def _first_delivery(batch: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -216,7 +217,7 @@ def sessionize(df: DataFrame, gap_us: int) -> DataFrame:
     """Sessions of ``src_account_id`` over ``created_at`` split by gaps above ``gap_us``."""
     from pyspark.sql import Window
     w = Window.partitionBy("src_account_id").orderBy("created_at", "transfer_id")
-    t = F.unix_micros(F.col("created_at").cast("timestamp"))
+    t = wall_micros("created_at")
     starts = F.when(t - F.lag(t).over(w) <= gap_us, 0).otherwise(1)
     s = df.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(w))
     return s.groupBy("src_account_id", "_sid").agg(
