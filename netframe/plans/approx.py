@@ -12,12 +12,18 @@ from netframe.sources.payments import norm_channel, norm_currency
 QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
-def approx_daily_active_senders(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct senders per day (relative error ``rsd``)."""
+def approx_daily_active_senders(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct senders per day.
+
+    A DataSketches HLL with ``2**lg_k`` buckets (relative standard error about
+    1.04 / 2**(lg_k / 2), 0.8% at the default) keeps exact coupon lists while
+    a day has few senders, so small days are counted exactly. Sketches are
+    merged on the map side; only fixed-size sketches cross the shuffle.
+    """
     t = current(spark, data_dir, ["src_account_id", "status", "created_at"]).filter(
         (F.col("status") == "completed") & F.col("src_account_id").isNotNull())
     return t.groupBy(F.to_date("created_at").alias("day")).agg(
-        F.approx_count_distinct("src_account_id", rsd).cast("double").alias("senders_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("src_account_id", lg_k)).cast("double").alias("senders_est"),
         F.count(F.lit(1)).alias("n_transfers"))
 
 
