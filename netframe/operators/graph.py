@@ -178,7 +178,7 @@ def components(g: Graph, max_iter: int = 200) -> DataFrame:
     """
     spark = g.spark
     rounds = Rounds(spark, max_iter, "components")
-    adj = rounds.cut(g.as_undirected().adjacency().select("src", "dst"))
+    adj = rounds.stationary(g.as_undirected().adjacency().select("src", "dst"))
     labels = rounds.cut(g.vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed")))
     while True:
         rounds.step()
@@ -349,19 +349,21 @@ def shortest_paths(g: Graph, sources: DataFrame, cost: str = "weight", max_iter:
 
 # G11 ------------------------------------------------------------------------
 def pagerank(g: Graph, damping: float = 0.85, seeds: DataFrame | None = None,
-             tol: float = 1e-7, max_iter: int = 1000) -> DataFrame:
+             tol: float = 1e-6, max_iter: int = 1000, per_round: int = 3) -> DataFrame:
     """Weighted PageRank ``id, rank`` summing to 1 (Page et al. 1999).
 
     Teleport and dangling mass follow the uniform vector, or ``seeds`` (a
-    frame of ids, each weighted equally) for personalised PageRank. Iterates
-    until the largest change of any rank is below ``tol`` times that rank.
+    frame of ids, each weighted equally) for personalised PageRank. Each
+    checkpointed round runs ``per_round`` power iterations; iteration stops
+    once a round changed no rank by more than ``tol`` per iteration, relative
+    to the rank.
     """
     spark = g.spark
     rounds = Rounds(spark, max_iter, "pagerank")
     adj = g.adjacency()
     out_w = adj.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("_W"))
-    trans = rounds.cut(adj.join(out_w.withColumnRenamed("id", "src"), "src")
-                       .select("src", "dst", (F.col("weight") / F.col("_W")).alias("p")))
+    trans = rounds.stationary(adj.join(out_w.withColumnRenamed("id", "src"), "src")
+                              .select("src", "dst", (F.col("weight") / F.col("_W")).alias("p")))
     v = g.vertices.select("id")
     if seeds is not None:
         s = seeds.select("id").distinct()
@@ -373,26 +375,28 @@ def pagerank(g: Graph, damping: float = 0.85, seeds: DataFrame | None = None,
         n = v.agg(F.count(F.lit(1)).alias("_n"))
         v = attach_totals(v, n).select("id", (1.0 / F.col("_n")).alias("t"))
     v = v.join(out_w.select("id", F.lit(False).alias("dangling")), "id", "left").fillna(True, ["dangling"])
-    state = rounds.cut(v.withColumn("rank", F.col("t") if seeds is not None else F.col("t")))
+    state = rounds.cut(v.withColumn("rank", F.col("t")))
     while True:
         rounds.step()
-        contrib = (trans.join(state.select(F.col("id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-        dmass = state.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_D"))
-        new = attach_totals(state.join(contrib, "id", "left"), dmass)
-        new_rank = (1 - damping) * F.col("t") + damping * (F.coalesce("c", F.lit(0.0)) + F.col("_D") * F.col("t"))
-        new = rounds.cut(new.select("id", "t", "dangling", new_rank.alias("rank"),
-                                    F.col("rank").alias("old")))
+        new = state.withColumn("old", F.col("rank"))
+        for _ in range(per_round):
+            contrib = (trans.join(new.select(F.col("id").alias("src"), "rank"), "src")
+                       .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
+            dmass = new.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_D"))
+            nxt = attach_totals(new.join(contrib, "id", "left"), dmass)
+            rank = (1 - damping) * F.col("t") + damping * (F.coalesce("c", F.lit(0.0)) + F.col("_D") * F.col("t"))
+            new = nxt.select("id", "t", "dangling", rank.alias("rank"), "old")
+        new = rounds.cut(new)
         rel = F.when(F.col("rank") > 0, F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
         delta = new.agg(F.max(rel)).first()[0]
         state = new.drop("old")
-        if delta is None or delta < tol:
+        if delta is None or delta < tol * per_round:
             return state.select("id", "rank")
 
 
 # G12 ------------------------------------------------------------------------
-def eigenvector(g: Graph, tol: float = 1e-7, max_iter: int = 5000, floor: float = 1e-10
-                ) -> DataFrame:
+def eigenvector(g: Graph, tol: float = 1e-7, max_iter: int = 5000, floor: float = 1e-10,
+                per_round: int = 3) -> DataFrame:
     """Eigenvector centrality by power iteration on A + I from a uniform start,
     L2-normalised each round (Bonacich 1972). ``id, centrality``.
 
@@ -401,23 +405,24 @@ def eigenvector(g: Graph, tol: float = 1e-7, max_iter: int = 5000, floor: float
     below ``floor``."""
     spark = g.spark
     rounds = Rounds(spark, max_iter, "eigenvector")
-    adj = rounds.cut(g.as_undirected().adjacency().select("src", "dst"))
+    adj = rounds.stationary(g.as_undirected().adjacency().select("src", "dst"))
     n = g.vertices.agg(F.count(F.lit(1)).alias("_n"))
     x = rounds.cut(attach_totals(g.vertices.select("id"), n)
                    .select("id", (1.0 / F.sqrt(F.col("_n"))).alias("x")))
     while True:
         rounds.step()
-        s = (adj.join(x.select(F.col("id").alias("src"), "x"), "src")
-             .groupBy(F.col("dst").alias("id")).agg(F.sum("x").alias("s")))
-        y = x.join(s, "id", "left").select("id", (F.col("x") + F.coalesce("s", F.lit(0.0))).alias("y"),
-                                           F.col("x").alias("old"))
-        norm = y.agg(F.sqrt(F.sum(F.col("y") * F.col("y"))).alias("_norm"))
-        y = attach_totals(y, norm).select("id", (F.col("y") / F.col("_norm")).alias("x"), "old")
+        y = x.withColumn("old", F.col("x"))
+        for _ in range(per_round):
+            s = (adj.join(y.select(F.col("id").alias("src"), "x"), "src")
+                 .groupBy(F.col("dst").alias("id")).agg(F.sum("x").alias("s")))
+            z = y.join(s, "id", "left").select("id", (F.col("x") + F.coalesce("s", F.lit(0.0))).alias("z"), "old")
+            norm = z.agg(F.sqrt(F.sum(F.col("z") * F.col("z"))).alias("_norm"))
+            y = attach_totals(z, norm).select("id", (F.col("z") / F.col("_norm")).alias("x"), "old")
         y = rounds.cut(y)
         rel = F.when(F.col("x") >= floor, F.abs(F.col("x") - F.col("old")) / F.col("x"))
         delta = y.agg(F.max(rel)).first()[0]
         x = y.drop("old")
-        if delta is None or delta < tol:
+        if delta is None or delta < tol * per_round:
             return x.select("id", F.col("x").alias("centrality"))
 
 
@@ -550,7 +555,7 @@ def core_numbers(g: Graph, max_iter: int = 10_000) -> DataFrame:
     spark = g.spark
     rounds = Rounds(spark, max_iter, "core_numbers")
     deg = neighbour_counts(g)
-    adj = rounds.cut(g.as_undirected().adjacency().select("src", "dst"))
+    adj = rounds.stationary(g.as_undirected().adjacency().select("src", "dst"))
     est = rounds.cut(deg.select("id", F.col("degree").alias("k"), F.lit(True).alias("changed"), "degree"))
     while True:
         rounds.step()
@@ -583,7 +588,7 @@ def communities(g: Graph, iters: int = 10) -> DataFrame:
     label. ``id, label``."""
     spark = g.spark
     rounds = Rounds(spark, iters, "communities")
-    adj = rounds.cut(g.as_undirected().adjacency())
+    adj = rounds.stationary(g.as_undirected().adjacency())
     lab = rounds.cut(g.vertices.select("id", F.col("id").alias("label")))
     for _ in range(iters):
         rounds.step()
@@ -637,9 +642,11 @@ def similarity(g: Graph, k: int, max_degree: int | None = None) -> DataFrame:
     allowed = hub if max_degree is None else hub.filter(F.col("degree") <= max_degree)
     a = allowed.select(F.col("src").alias("m"), F.col("dst").alias("u"))
     b = allowed.select(F.col("src").alias("m"), F.col("dst").alias("v"))
-    pairs = (a.join(b, "m").filter(F.col("u") != F.col("v"))
+    # each unordered pair once (u < v); mirrored after scoring
+    pairs = (a.join(b, "m").filter(F.col("u") < F.col("v"))
              .groupBy("u", "v").agg(F.count(F.lit(1)).alias("shared")))
-    pairs = pairs.join(adj.select(F.col("src").alias("u"), F.col("dst").alias("v")), ["u", "v"], "left_anti")
+    pairs = pairs.join(u.edges.select(F.col("src").alias("u"), F.col("dst").alias("v")), ["u", "v"],
+                       "left_anti")
     if max_degree is not None:
         # common neighbours that are hubs still count in |N(u) | N(v)|
         hubs = hub.filter(F.col("degree") > max_degree)
@@ -653,7 +660,8 @@ def similarity(g: Graph, k: int, max_degree: int | None = None) -> DataFrame:
     pairs = (pairs.join(deg.select(F.col("id").alias("u"), F.col("degree").alias("du")), "u")
              .join(deg.select(F.col("id").alias("v"), F.col("degree").alias("dv")), "v"))
     union = F.col("du") + F.col("dv") - F.col("shared") - F.col("hub_common")
-    scored = pairs.withColumn("score", F.col("shared") / union)
+    scored = pairs.select("u", "v", "shared", (F.col("shared") / union).alias("score"))
+    scored = scored.unionByName(scored.select(F.col("v").alias("u"), F.col("u").alias("v"), "shared", "score"))
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("v"))
     top = scored.withColumn("place", F.row_number().over(w).cast("int")).filter(F.col("place") <= k)
     return top.select(F.col("u").alias("id"), "place", F.col("v").alias("candidate_id"),

@@ -27,9 +27,16 @@ class Rounds:
         self.done = 0
 
     def cut(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+        """Materialise ``df`` in the shared checkpoint folder and cut its lineage;
+        the checkpoint keeps the frame's partitioning."""
         return df.checkpoint(eager=True)
 
+    def stationary(self, edges: DataFrame, key: str = "src") -> DataFrame:
+        """Hash-partition the edges by ``key`` once and keep them that way, so
+        rounds that join per-vertex state on ``key`` shuffle only the state."""
+        n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.cut(edges.repartition(n, key))
+
     def step(self) -> int:
         self.done += 1
         if self.done > self.max_iter:
