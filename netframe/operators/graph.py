@@ -647,18 +647,20 @@ def similarity(g: Graph, k: int, max_degree: int | None = None) -> DataFrame:
              .groupBy("u", "v").agg(F.count(F.lit(1)).alias("shared")))
     pairs = pairs.join(u.edges.select(F.col("src").alias("u"), F.col("dst").alias("v")), ["u", "v"],
                        "left_anti")
+    # Common neighbours above max_degree still count in |N(u) | N(v)|: each
+    # vertex carries the (short) sorted list of such hubs it touches.
     if max_degree is not None:
-        # common neighbours that are hubs still count in |N(u) | N(v)|
-        hubs = hub.filter(F.col("degree") > max_degree)
-        hu = hubs.select(F.col("dst").alias("u"), F.col("src").alias("h"))
-        hv = hubs.select(F.col("dst").alias("v"), F.col("src").alias("h"))
-        common = (pairs.select("u", "v").join(hu, "u").join(hv, ["v", "h"], "left_semi")
-                  .groupBy("u", "v").agg(F.count(F.lit(1)).alias("hub_common")))
-        pairs = pairs.join(common, ["u", "v"], "left").fillna(0, ["hub_common"])
+        hubs = (hub.filter(F.col("degree") > max_degree)
+                .groupBy(F.col("dst").alias("id")).agg(F.array_sort(F.collect_list("src")).alias("hubs")))
+        vinfo = deg.join(hubs, "id", "left")
     else:
-        pairs = pairs.withColumn("hub_common", F.lit(0))
-    pairs = (pairs.join(deg.select(F.col("id").alias("u"), F.col("degree").alias("du")), "u")
-             .join(deg.select(F.col("id").alias("v"), F.col("degree").alias("dv")), "v"))
+        vinfo = deg.withColumn("hubs", F.lit(None).cast("array<bigint>"))
+    pairs = (pairs.join(vinfo.select(F.col("id").alias("u"), F.col("degree").alias("du"),
+                                     F.col("hubs").alias("hu")), "u")
+             .join(vinfo.select(F.col("id").alias("v"), F.col("degree").alias("dv"),
+                                F.col("hubs").alias("hv")), "v"))
+    both = F.col("hu").isNotNull() & F.col("hv").isNotNull()
+    pairs = pairs.withColumn("hub_common", F.when(both, F.size(F.array_intersect("hu", "hv"))).otherwise(0))
     union = F.col("du") + F.col("dv") - F.col("shared") - F.col("hub_common")
     scored = pairs.select("u", "v", "shared", (F.col("shared") / union).alias("score"))
     scored = scored.unionByName(scored.select(F.col("v").alias("u"), F.col("u").alias("v"), "shared", "score"))
