@@ -31,11 +31,14 @@ class Rounds:
         the checkpoint keeps the frame's partitioning."""
         return df.checkpoint(eager=True)
 
-    def stationary(self, edges: DataFrame, key: str = "src") -> DataFrame:
-        """Hash-partition the edges by ``key`` once and keep them that way, so
-        rounds that join per-vertex state on ``key`` shuffle only the state."""
-        n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return self.cut(edges.repartition(n, key))
+    def stationary(self, edges: DataFrame) -> DataFrame:
+        """Edges reused by every round, checkpointed once.
+
+        They are deliberately not pinned to a hash partitioning by sender: a
+        hub's edges would then sit in one partition that adaptive execution
+        cannot split. Each round's join shuffles them, and skewed partitions
+        are split at run time."""
+        return self.cut(edges)
 
     def step(self) -> int:
         self.done += 1

@@ -42,10 +42,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row through a broadcast constant key."""
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    """Attach the columns of a one-row aggregate to every row.
+
+    Each column becomes a scalar subquery: Spark evaluates the aggregate once
+    (merging subqueries over the same input) and uses the value as a
+    constant, with no join.
+    """
+    for name in totals.columns:
+        df = df.withColumn(name, totals.select(name).scalar())
+    return df
 
 
 # T3 -------------------------------------------------------------------------
@@ -267,7 +272,7 @@ def describe(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
 def value_counts(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
     """Frequency and share of each value combination; NULL is a value."""
     counts = df.groupBy(*[_col(c) for c in columns]).agg(F.count(F.lit(1)).alias("n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = counts.agg(F.sum("n").alias("_total"))
     return (attach_totals(counts, total)
             .withColumn("share", F.col("n") / F.col("_total")).drop("_total"))
 
