@@ -547,3 +547,82 @@ def apply_groups(df: DataFrame, keys: Sequence[str], fn: Callable,
     pre-aggregation first.
     """
     return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+# Ordered work on keys that may hold a large share of all rows ---------------
+# A window partitioned by key puts a whole key in one task. The helpers below
+# split each key's sequence into segments (for example calendar days), work
+# inside (key, segment) groups, and stitch the segments together through one
+# small row per (key, segment), so no task holds more than one segment of a key.
+
+def _seg_join(rows: DataFrame, per_seg: DataFrame, keys: list[str], segment: str) -> DataFrame:
+    ren = per_seg.select(*[F.col(k).alias(f"_s_{k}") for k in keys + [segment]],
+                         *[c for c in per_seg.columns if c not in keys + [segment]])
+    cond = [rows[k].eqNullSafe(ren[f"_s_{k}"]) for k in keys + [segment]]
+    return rows.join(ren, cond, "left").drop(*[f"_s_{k}" for k in keys + [segment]])
+
+
+def shift_by_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                     segment: str | Column, prefix: str = "prev_") -> DataFrame:
+    """The previous row's ``values`` per key in ``order`` (NULL for the first).
+
+    Computed per (key, segment); a segment's first row takes the last row of
+    the key's previous non-empty segment. ``segment`` must be non-decreasing
+    along ``order`` (such as the day of an ordering timestamp).
+    """
+    keys, order, values = list(keys), list(order), list(values)
+    df = df.withColumn("_seg", _col(segment))
+    packed = F.struct(*[F.col(c) for c in values])
+    w = Window.partitionBy(*keys, "_seg").orderBy(*order)
+    inner = (df.withColumn("_prev", F.lag(packed).over(w))
+             .withColumn("_first", F.row_number().over(w) == 1))
+    last = df.groupBy(*keys, "_seg").agg(F.max_by(packed, F.struct(*order)).alias("_last"))
+    carry = last.select(*keys, "_seg", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_seg"))
+                        .alias("_carry"))
+    out = _seg_join(inner, carry, keys, "_seg")
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    base = [c for c in df.columns if c != "_seg"]
+    return out.select(*base, *[prev.getField(c).alias(f"{prefix}{c}") for c in values])
+
+
+def trailing_by_segment(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                        n_prev: int, segment: str | Column, name: str = "trailing") -> DataFrame:
+    """An array of the ``n_prev`` previous values per key in ``order`` (oldest
+    first, shorter at the start of a key), computed per (key, segment) with
+    the tail of earlier segments carried over."""
+    keys, order = list(keys), list(order)
+    df = df.withColumn("_seg", _col(segment))
+    item = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(value).alias("_v"))
+    w = Window.partitionBy(*keys, "_seg").orderBy(*order)
+    inner = df.withColumn("_within", F.collect_list(item).over(w.rowsBetween(-n_prev, -1)))
+    back = Window.partitionBy(*keys, "_seg").orderBy(*[F.col(c).desc() for c in order])
+    tails = (df.withColumn("_rn", F.row_number().over(back)).filter(F.col("_rn") <= n_prev)
+             .groupBy(*keys, "_seg").agg(F.array_sort(F.collect_list(item)).alias("_tail")))
+    ws = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(-n_prev, -1)
+    carry = tails.select(*keys, "_seg", F.array_sort(F.flatten(F.collect_list("_tail").over(ws))).alias("_carry"))
+    out = _seg_join(inner, carry, keys, "_seg")
+    both = F.concat(F.coalesce("_carry", F.array().cast(out.schema["_within"].dataType)), F.col("_within"))
+    last_n = F.slice(both, F.greatest(F.size(both) - n_prev + 1, F.lit(1)), n_prev)
+    base = [c for c in df.columns if c != "_seg"]
+    return out.select(*base, F.transform(last_n, lambda x: x["_v"]).alias(name))
+
+
+def range_window_by_segment(df: DataFrame, keys: Sequence[str], position: str | Column, width: int,
+                            measures: Mapping[str, Column], segment_width: int) -> DataFrame:
+    """Aggregates over each row's trailing range ``(position - width, position]``
+    per key, where ``position`` is a number such as microseconds.
+
+    Rows are cut into segments of ``segment_width`` and each row is copied into
+    the following segments its range can reach, so each (key, segment) window
+    holds at most ``1 + ceil(width / segment_width)`` segments of one key.
+    ``measures`` map output names to aggregate columns (like ``F.count("x")``).
+    """
+    keys = list(keys)
+    reach = -(-width // segment_width)
+    pos = _col(position)
+    seg = F.floor(pos / F.lit(segment_width))
+    copies = df.withColumn("_pos", pos).withColumn("_home", seg).withColumn(
+        "_seg", F.explode(F.sequence(F.col("_home"), F.col("_home") + F.lit(reach))))
+    w = Window.partitionBy(*keys, "_seg").orderBy("_pos").rangeBetween(-width + 1, 0)
+    out = copies.select(*df.columns, "_home", "_seg", *[m.over(w).alias(n) for n, m in measures.items()])
+    return out.filter(F.col("_seg") == F.col("_home")).drop("_home", "_seg")

@@ -329,15 +329,19 @@ SELECT country, place::INT AS place, account_id, n_received::BIGINT AS n_receive
 
 # ---------------------------------------------------------------------------
 def sender_transfer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time since the sender's previous transfer and the change in amount."""
+    """Time since the sender's previous transfer and the change in amount.
+
+    The previous transfer is found per sender and day and stitched across
+    days, so a sender with a large share of all transfers is not one task.
+    """
     t = current(spark, data_dir, ["src_account_id", "created_at", "amount"]).filter(
         F.col("src_account_id").isNotNull())
-    w = Window.partitionBy("src_account_id").orderBy("created_at", "transfer_id")
-    prev_at = F.lag("created_at").over(w)
-    prev_amount = F.lag("amount").over(w)
+    t = tb.shift_by_segment(t, ["src_account_id"], ["created_at", "transfer_id"],
+                            ["created_at", "amount"], F.to_date("created_at"))
+    prev_amount = F.col("prev_amount")
     return t.select(
-        "transfer_id", "src_account_id", "created_at", prev_at.alias("prev_created_at"),
-        seconds_between(prev_at, "created_at").alias("gap_seconds"),
+        "transfer_id", "src_account_id", "created_at", "prev_created_at",
+        seconds_between("prev_created_at", "created_at").alias("gap_seconds"),
         "amount", (F.col("amount") - prev_amount).alias("amount_change"),
         F.when(prev_amount != 0, F.col("amount").cast("double") / prev_amount.cast("double") - 1)
         .alias("amount_ratio"))
@@ -358,20 +362,26 @@ FROM t
 
 # ---------------------------------------------------------------------------
 def rolling_sender_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per USD transfer: trailing-24h count and sum, and mean of the last five amounts."""
+    """Per USD transfer: trailing-24h count and sum, and mean of the last five amounts.
+
+    Both windows are evaluated per sender and day (the 24-hour range with each
+    row also copied into the next day, the last five with the tail of earlier
+    days carried over), so no task holds all of one sender's transfers.
+    """
     t = (current(spark, data_dir, ["src_account_id", "created_at", "amount", "currency"])
          .filter(F.col("src_account_id").isNotNull() & (norm_currency() == "USD"))
-         .withColumn("_us", wall_micros("created_at")))
+         .select("transfer_id", "src_account_id", "created_at", "amount"))
     day_us = 86_400_000_000
-    w24 = Window.partitionBy("src_account_id").orderBy("_us").rangeBetween(-day_us + 1, 0)
-    last5 = (Window.partitionBy("src_account_id").orderBy("created_at", "transfer_id")
-             .rowsBetween(-4, 0))
-    return t.select(
-        "transfer_id", "src_account_id", "created_at",
-        F.count("amount").over(w24).alias("n_24h"),
-        F.sum("amount").over(w24).alias("amount_24h"),
-        F.when(F.count("amount").over(last5) >= 3, F.avg(F.col("amount").cast("double")).over(last5))
-        .alias("mean_last5"))
+    t = tb.range_window_by_segment(t, ["src_account_id"], wall_micros("created_at"), day_us,
+                                   {"n_24h": F.count("amount"), "amount_24h": F.sum("amount")}, day_us)
+    t = tb.trailing_by_segment(t, ["src_account_id"], ["created_at", "transfer_id"], "amount", 4,
+                               F.to_date("created_at"), "_prev4")
+    last5 = F.concat(F.transform("_prev4", lambda x: x.cast("double")),
+                     F.array(F.col("amount").cast("double")))
+    present = F.filter(last5, lambda x: x.isNotNull())
+    mean = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x) / F.size(present)
+    return t.select("transfer_id", "src_account_id", "created_at", "n_24h", "amount_24h",
+                    F.when(F.size(present) >= 3, mean).alias("mean_last5"))
 
 
 ROLLING_SENDER_VELOCITY_SQL = f"""

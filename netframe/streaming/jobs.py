@@ -214,12 +214,28 @@ def run_sender_sessions(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def sessionize(df: DataFrame, gap_us: int) -> DataFrame:
-    """Sessions of ``src_account_id`` over ``created_at`` split by gaps above ``gap_us``."""
+    """Sessions of ``src_account_id`` over ``created_at`` split by gaps above ``gap_us``.
+
+    Session starts are found per sender and day (the previous transfer is
+    stitched across days); session numbers are a running count of starts,
+    summed per day first and then within the day.
+    """
     from pyspark.sql import Window
-    w = Window.partitionBy("src_account_id").orderBy("created_at", "transfer_id")
-    t = wall_micros("created_at")
-    starts = F.when(t - F.lag(t).over(w) <= gap_us, 0).otherwise(1)
-    s = df.withColumn("_new", starts).withColumn("_sid", F.sum("_new").over(w))
+
+    from netframe.operators.tables import shift_by_segment
+    keys = ["src_account_id"]
+    day = F.to_date("created_at")
+    s = shift_by_segment(df.select("transfer_id", "src_account_id", "created_at"), keys,
+                         ["created_at", "transfer_id"], ["created_at"], day)
+    gap = wall_micros("created_at") - wall_micros("prev_created_at")
+    s = s.withColumn("_start", F.when(gap <= gap_us, 0).otherwise(1)).withColumn("_day", day)
+    per_day = s.groupBy(*keys, "_day").agg(F.sum("_start").alias("_n"))
+    before = per_day.select(*keys, "_day", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_base"))
+    within = Window.partitionBy(*keys, "_day").orderBy("created_at", "transfer_id")
+    s = s.withColumn("_run", F.sum("_start").over(within)).join(before, keys + ["_day"])
+    s = s.withColumn("_sid", F.col("_base") + F.col("_run"))
     return s.groupBy("src_account_id", "_sid").agg(
         F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
         F.count(F.lit(1)).alias("n_transfers")).drop("_sid")

@@ -177,3 +177,34 @@ def test_merge_asof(spark):
     assert out[("a", dt.datetime(2024, 1, 1, 12))] == 1.0
     assert out[("a", dt.datetime(2024, 1, 9))] == 2.0
     assert out[("b", dt.datetime(2024, 1, 1))] is None and out[("a", dt.datetime(2023, 12, 1))] is None
+
+
+def test_segmented_windows_equal_plain_windows(spark):
+    import random
+    from pyspark.sql import Window
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):
+        key = rnd.choice([1, 1, 1, 2, 3])  # key 1 holds most rows
+        day = rnd.randint(1, 9)
+        ts = dt.datetime(2024, 1, day, rnd.randint(0, 23), rnd.randint(0, 59))
+        rows.append((i, key, ts, None if rnd.random() < 0.1 else float(rnd.randint(1, 50))))
+    df = spark.createDataFrame(rows, "id bigint, k bigint, ts timestamp_ntz, v double")
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    plain = {r.id: (r.p_ts, r.p_v) for r in df.select(
+        "id", F.lag("ts").over(w).alias("p_ts"), F.lag("v").over(w).alias("p_v")).collect()}
+    seg = {r.id: (r.prev_ts, r.prev_v) for r in
+           tb.shift_by_segment(df, ["k"], ["ts", "id"], ["ts", "v"], F.to_date("ts")).collect()}
+    assert seg == plain
+    trail = {r.id: r.trailing for r in tb.trailing_by_segment(df, ["k"], ["ts", "id"], "v", 3, F.to_date("ts")).collect()}
+    want = {r.id: r.t for r in df.select("id", F.collect_list(F.coalesce("v", F.lit(-1.0))).over(
+        w.rowsBetween(-3, -1)).alias("t")).collect()}
+    assert {i: [-1.0 if x is None else x for x in t] for i, t in trail.items()} == want
+    hour_us = 3_600_000_000
+    us = F.unix_micros(F.col("ts").cast("timestamp"))
+    ranged = {r.id: (r.n, r.s) for r in tb.range_window_by_segment(
+        df, ["k"], us, 5 * hour_us, {"n": F.count("v"), "s": F.sum("v")}, 2 * hour_us).collect()}
+    rw = Window.partitionBy("k").orderBy(us).rangeBetween(-5 * hour_us + 1, 0)
+    direct = {r.id: (r.n, r.s) for r in df.select("id", F.count("v").over(rw).alias("n"),
+                                                   F.sum("v").over(rw).alias("s")).collect()}
+    assert ranged == direct
