@@ -149,10 +149,6 @@ def day(c: str | Column) -> Column:
     return F.unix_date(F.to_date(_col(c)))
 
 
-def _covers(idx: Column) -> Column:
-    return (F.col("_lo") <= idx) & (idx < F.col("_hi"))
-
-
 # T8 -------------------------------------------------------------------------
 def merge_asof(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: str,
                right_on: str, values: Sequence[str],
@@ -220,34 +216,65 @@ def aggregate(df: DataFrame, keys: Sequence[str | Column], measures: Mapping[str
     return grouped.agg(*aggs, level.cast("int").alias(level_name))
 
 
+def value_bucket(x: Column, per_decade: int = 64) -> Column:
+    """A monotone coarse bucket of a number: sign and ``per_decade`` steps per
+    power of ten of its magnitude (zero is its own bucket)."""
+    mag = F.floor(F.log10(F.abs(x)) * F.lit(per_decade))
+    return (F.when(x > 0, F.lit(1_000_000) + mag).when(x < 0, F.lit(-1_000_000) - mag)
+            .otherwise(F.lit(0))).cast("long")
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Sequence[float]) -> DataFrame:
     """Linearly interpolated quantiles at position ``p (n - 1)``, per key.
 
-    Rows are first reduced to distinct values with counts; cumulative counts
-    over those distinct values locate the two order statistics around each
-    position. Memory per key is bounded by its distinct values and the sort
-    can spill, unlike an in-buffer percentile aggregate.
+    Two passes keep every sort small even when one key holds most rows. The
+    first counts rows per (key, coarse value bucket) and finds, from running
+    counts over the buckets, which bucket holds each needed order statistic.
+    The second reads only those buckets, reduces them to distinct values with
+    counts, and picks the exact values from running counts inside each bucket.
     Returns ``keys..., n, q_<i>`` with one column per probability.
     """
     keys = list(keys)
-    v = df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_x")).count()
+    x = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
+    x = x.withColumn("_b", value_bucket(F.col("_x")))
+    per_bucket = x.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     w_all = Window.partitionBy(*keys)
-    w_run = w_all.orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v = (v.withColumn("_hi", F.sum("count").over(w_run))
-         .withColumn("_n", F.sum("count").over(w_all))
-         .withColumn("_lo", F.col("_hi") - F.col("count")))
-    # a distinct value covers 0-based order positions [_lo, _hi)
-    aggs = [F.first("_n").alias("n")]
+    run = w_all.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bucket = (per_bucket.withColumn("_hi", F.sum("_c").over(run))
+                  .withColumn("_n", F.sum("_c").over(w_all))
+                  .withColumn("_lo", F.col("_hi") - F.col("_c")))
+    # the order statistics each probability needs: positions floor and ceil of p (n - 1)
+    wanted = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("_n") - 1)
-        lo_idx, hi_idx = F.floor(pos), F.ceil(pos)
-        x_lo = F.max(F.when(_covers(lo_idx), F.col("_x")))
-        x_hi = F.max(F.when(_covers(hi_idx), F.col("_x")))
-        frac = F.max(pos - lo_idx)
-        aggs.append((x_lo + (x_hi - x_lo) * frac).alias(f"q_{i}"))
-    cast = v.withColumn("_x", F.col("_x").cast("double"))
-    return cast.groupBy(*keys).agg(*aggs)
+        for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            wanted.append(F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"),
+                                   idx.cast("long").alias("pos"), (pos - F.floor(pos)).alias("frac")))
+    targets = (per_bucket.select(*keys, "_b", "_lo", "_hi", "_n", F.explode(F.array(*wanted)).alias("t"))
+               .filter((F.col("t.pos") >= F.col("_lo")) & (F.col("t.pos") < F.col("_hi")))
+               .select(*keys, "_b", "_lo", "_n", "t.*"))
+    tb_keys = targets.select(*keys, "_b").distinct()
+    inside = (x.join(tb_keys, [x[k].eqNullSafe(tb_keys[k]) for k in keys] + [x["_b"] == tb_keys["_b"]],
+                     "left_semi")
+              .groupBy(*keys, "_b", "_x").agg(F.count(F.lit(1)).alias("_c")))
+    w_b = Window.partitionBy(*keys, "_b").orderBy("_x").rowsBetween(Window.unboundedPreceding,
+                                                                     Window.currentRow)
+    inside = inside.withColumn("_hi_in", F.sum("_c").over(w_b)).withColumn(
+        "_lo_in", F.col("_hi_in") - F.col("_c"))
+    tr = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_b").alias("_t_b"),
+                        "_lo", "_n", "i", "side", "pos", "frac")
+    cond = [inside[k].eqNullSafe(tr[f"_t_{k}"]) for k in keys] + [inside["_b"] == tr["_t_b"]]
+    hit = inside.join(tr, cond).filter(
+        (F.col("pos") - F.col("_lo") >= F.col("_lo_in")) & (F.col("pos") - F.col("_lo") < F.col("_hi_in")))
+    picked = hit.select(*[F.col(f"_t_{k}").alias(k) for k in keys], "_n", "i", "side", "frac", "_x")
+    aggs = [F.first("_n").alias("n")]
+    for i, _ in enumerate(probs):
+        lo = F.max(F.when((F.col("i") == i) & (F.col("side") == "lo"), F.col("_x")))
+        hi = F.max(F.when((F.col("i") == i) & (F.col("side") == "hi"), F.col("_x")))
+        frac = F.max(F.when(F.col("i") == i, F.col("frac")))
+        aggs.append((lo + (hi - lo) * frac).alias(f"q_{i}"))
+    return picked.groupBy(*keys).agg(*aggs)
 
 
 # T10 ------------------------------------------------------------------------

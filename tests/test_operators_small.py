@@ -208,3 +208,22 @@ def test_segmented_windows_equal_plain_windows(spark):
     direct = {r.id: (r.n, r.s) for r in df.select("id", F.count("v").over(rw).alias("n"),
                                                    F.sum("v").over(rw).alias("s")).collect()}
     assert ranged == direct
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import random
+
+    import numpy as np
+    rnd = random.Random(9)
+    rows = []
+    for _ in range(2000):
+        key = rnd.choice(["a", "a", "a", "b", None])
+        x = rnd.choice([0.0, -rnd.expovariate(0.01), rnd.lognormvariate(3, 2), float(rnd.randint(1, 5)), None])
+        rows.append((key, x))
+    df = spark.createDataFrame(rows, "k string, x double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.9, 1.0]
+    got = {r.k: [r[f"q_{i}"] for i in range(len(probs))] for r in tb.exact_quantiles(df, ["k"], "x", probs).collect()}
+    for key in ("a", "b", None):
+        xs = np.array([x for k, x in rows if k == key and x is not None])
+        want = np.quantile(xs, probs, method="linear")
+        assert np.allclose(got[key], want, rtol=1e-12, atol=1e-12)
