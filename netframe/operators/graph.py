@@ -349,14 +349,12 @@ def shortest_paths(g: Graph, sources: DataFrame, cost: str = "weight", max_iter:
 
 # G11 ------------------------------------------------------------------------
 def pagerank(g: Graph, damping: float = 0.85, seeds: DataFrame | None = None,
-             tol: float = 1e-6, max_iter: int = 1000, per_round: int = 3) -> DataFrame:
+             tol: float = 1e-6, max_iter: int = 1000) -> DataFrame:
     """Weighted PageRank ``id, rank`` summing to 1 (Page et al. 1999).
 
     Teleport and dangling mass follow the uniform vector, or ``seeds`` (a
-    frame of ids, each weighted equally) for personalised PageRank. Each
-    checkpointed round runs ``per_round`` power iterations; iteration stops
-    once a round changed no rank by more than ``tol`` per iteration, relative
-    to the rank.
+    frame of ids, each weighted equally) for personalised PageRank. Iteration
+    stops once no rank changed by more than ``tol`` of itself in a round.
     """
     spark = g.spark
     rounds = Rounds(spark, max_iter, "pagerank")
@@ -376,27 +374,29 @@ def pagerank(g: Graph, damping: float = 0.85, seeds: DataFrame | None = None,
         v = attach_totals(v, n).select("id", (1.0 / F.col("_n")).alias("t"))
     v = v.join(out_w.select("id", F.lit(False).alias("dangling")), "id", "left").fillna(True, ["dangling"])
     state = rounds.cut(v.withColumn("rank", F.col("t")))
+    # mass of vertices without out-edges; it follows the teleport vector. The
+    # scalar for the next round comes back with each round's convergence check.
+    dangling = state.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     while True:
         rounds.step()
-        new = state.withColumn("old", F.col("rank"))
-        for _ in range(per_round):
-            contrib = (trans.join(new.select(F.col("id").alias("src"), "rank"), "src")
-                       .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
-            dmass = new.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_D"))
-            nxt = attach_totals(new.join(contrib, "id", "left"), dmass)
-            rank = (1 - damping) * F.col("t") + damping * (F.coalesce("c", F.lit(0.0)) + F.col("_D") * F.col("t"))
-            new = nxt.select("id", "t", "dangling", rank.alias("rank"), "old")
-        new = rounds.cut(new)
+        contrib = (trans.join(state.select(F.col("id").alias("src"), "rank"), "src")
+                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
+        rank = ((1 - damping) * F.col("t")
+                + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(float(dangling)) * F.col("t")))
+        new = rounds.keep(state.join(contrib, "id", "left").select(
+            "id", "t", "dangling", rank.alias("rank"), F.col("rank").alias("old")))
         rel = F.when(F.col("rank") > 0, F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
-        delta = new.agg(F.max(rel)).first()[0]
+        delta, dangling = new.agg(F.max(rel), F.sum(F.when(F.col("dangling"), F.col("rank")))).first()
+        dangling = dangling or 0.0
+        rounds.release()
         state = new.drop("old")
-        if delta is None or delta < tol * per_round:
+        if delta is None or delta < tol:
             return state.select("id", "rank")
 
 
 # G12 ------------------------------------------------------------------------
-def eigenvector(g: Graph, tol: float = 1e-7, max_iter: int = 5000, floor: float = 1e-10,
-                per_round: int = 3) -> DataFrame:
+def eigenvector(g: Graph, tol: float = 1e-7, max_iter: int = 5000, floor: float = 1e-10
+                ) -> DataFrame:
     """Eigenvector centrality by power iteration on A + I from a uniform start,
     L2-normalised each round (Bonacich 1972). ``id, centrality``.
 
@@ -411,18 +411,18 @@ def eigenvector(g: Graph, tol: float = 1e-7, max_iter: int = 5000, floor: float
                    .select("id", (1.0 / F.sqrt(F.col("_n"))).alias("x")))
     while True:
         rounds.step()
-        y = x.withColumn("old", F.col("x"))
-        for _ in range(per_round):
-            s = (adj.join(y.select(F.col("id").alias("src"), "x"), "src")
-                 .groupBy(F.col("dst").alias("id")).agg(F.sum("x").alias("s")))
-            z = y.join(s, "id", "left").select("id", (F.col("x") + F.coalesce("s", F.lit(0.0))).alias("z"), "old")
-            norm = z.agg(F.sqrt(F.sum(F.col("z") * F.col("z"))).alias("_norm"))
-            y = attach_totals(z, norm).select("id", (F.col("z") / F.col("_norm")).alias("x"), "old")
-        y = rounds.cut(y)
-        rel = F.when(F.col("x") >= floor, F.abs(F.col("x") - F.col("old")) / F.col("x"))
-        delta = y.agg(F.max(rel)).first()[0]
-        x = y.drop("old")
-        if delta is None or delta < tol * per_round:
+        s = (adj.join(x.select(F.col("id").alias("src"), "x"), "src")
+             .groupBy(F.col("dst").alias("id")).agg(F.sum("x").alias("s")))
+        y = rounds.keep(x.join(s, "id", "left").select(
+            "id", (F.col("x") + F.coalesce("s", F.lit(0.0))).alias("y"), F.col("x").alias("old")))
+        # the norm and the extreme ratios old / y come back in one action; the
+        # largest relative change of x follows from them without another pass
+        ratio = F.when((F.col("y") > 0) & (F.col("old") >= floor), F.col("old") / F.col("y"))
+        norm, r_min, r_max = y.agg(F.sqrt(F.sum(F.col("y") * F.col("y"))), F.min(ratio), F.max(ratio)).first()
+        rounds.release()
+        x = y.select("id", (F.col("y") / F.lit(float(norm))).alias("x"))
+        delta = None if r_min is None else max(abs(1 - norm * r_min), abs(1 - norm * r_max))
+        if delta is None or delta < tol:
             return x.select("id", F.col("x").alias("centrality"))
 
 

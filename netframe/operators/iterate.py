@@ -20,11 +20,13 @@ class IterationLimit(RuntimeError):
 class Rounds:
     """Round bookkeeping: reliable checkpoints and a hard round limit."""
 
-    def __init__(self, spark: SparkSession, max_iter: int, what: str):
+    def __init__(self, spark: SparkSession, max_iter: int, what: str, checkpoint_every: int = 1):
         checkpoint_root(spark)
         self.max_iter = max_iter
         self.what = what
         self.done = 0
+        self.every = checkpoint_every
+        self._live: list[DataFrame] = []
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` in the shared checkpoint folder and cut its lineage;
@@ -40,6 +42,23 @@ class Rounds:
         are split at run time."""
         return self.cut(edges)
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Keep one round's state for the next round.
+
+        Every ``checkpoint_every`` rounds the state is checkpointed; in between
+        it is only persisted, and the caller's convergence action
+        materialises it. A lost executor then recomputes at most
+        ``checkpoint_every`` rounds from the last checkpoint.
+        """
+        out = self.cut(df) if self.done % self.every == 0 else df.persist()
+        self._live.append(out)
+        return out
+
+    def release(self) -> None:
+        """Drop the persisted states older than the latest one."""
+        while len(self._live) > 1:
+            self._live.pop(0).unpersist()
+
     def step(self) -> int:
         self.done += 1
         if self.done > self.max_iter:
