@@ -628,9 +628,12 @@ def modularity(g: Graph, labels: DataFrame) -> DataFrame:
 
 
 # G19 ------------------------------------------------------------------------
-def similarity(g: Graph, k: int, max_degree: int | None = None) -> DataFrame:
-    """Top ``k`` unlinked two-hop partners per vertex by Jaccard overlap:
-    ``id, place, candidate_id, shared, score``; ties by candidate id.
+def similarity(g: Graph, k: int, max_degree: int | None = None, method: str = "jaccard") -> DataFrame:
+    """Top ``k`` unlinked two-hop partners per vertex (Liben-Nowell and
+    Kleinberg 2007): ``id, place, candidate_id, shared, score``; ties by
+    candidate id. ``method`` is ``jaccard`` (shared / union of neighbourhoods),
+    ``common`` (shared neighbours) or ``adamic_adar`` (sum of 1 / log degree
+    of the shared neighbours).
 
     Neighbours with more than ``max_degree`` neighbours never serve as the
     shared neighbour, which bounds the pairs any one vertex expands.
@@ -640,11 +643,12 @@ def similarity(g: Graph, k: int, max_degree: int | None = None) -> DataFrame:
     deg = adj.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
     hub = adj.join(deg.select(F.col("id").alias("src"), "degree"), "src")
     allowed = hub if max_degree is None else hub.filter(F.col("degree") <= max_degree)
-    a = allowed.select(F.col("src").alias("m"), F.col("dst").alias("u"))
+    a = allowed.select(F.col("src").alias("m"), F.col("dst").alias("u"), F.col("degree").alias("dm"))
     b = allowed.select(F.col("src").alias("m"), F.col("dst").alias("v"))
     # each unordered pair once (u < v); mirrored after scoring
     pairs = (a.join(b, "m").filter(F.col("u") < F.col("v"))
-             .groupBy("u", "v").agg(F.count(F.lit(1)).alias("shared")))
+             .groupBy("u", "v").agg(F.count(F.lit(1)).alias("shared"),
+                                    F.sum(1.0 / F.log(F.col("dm"))).alias("aa")))
     pairs = pairs.join(u.edges.select(F.col("src").alias("u"), F.col("dst").alias("v")), ["u", "v"],
                        "left_anti")
     # Common neighbours above max_degree still count in |N(u) | N(v)|: each
@@ -662,7 +666,9 @@ def similarity(g: Graph, k: int, max_degree: int | None = None) -> DataFrame:
     both = F.col("hu").isNotNull() & F.col("hv").isNotNull()
     pairs = pairs.withColumn("hub_common", F.when(both, F.size(F.array_intersect("hu", "hv"))).otherwise(0))
     union = F.col("du") + F.col("dv") - F.col("shared") - F.col("hub_common")
-    scored = pairs.select("u", "v", "shared", (F.col("shared") / union).alias("score"))
+    score = {"jaccard": F.col("shared") / union, "common": F.col("shared").cast("double"),
+             "adamic_adar": F.col("aa")}[method]
+    scored = pairs.select("u", "v", "shared", score.alias("score"))
     scored = scored.unionByName(scored.select(F.col("v").alias("u"), F.col("u").alias("v"), "shared", "score"))
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("v"))
     top = scored.withColumn("place", F.row_number().over(w).cast("int")).filter(F.col("place") <= k)

@@ -10,7 +10,8 @@ import duckdb
 
 TABLES = (
     "institutions", "fx_rates", "accounts", "transfers", "account_updates",
-    "case_reviews", "feed_messages",
+    "case_reviews", "feed_messages", "region", "nation", "customer", "supplier", "part",
+    "orders", "lineitem",
 )
 
 
