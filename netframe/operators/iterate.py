@@ -1,16 +1,22 @@
 """Driving iterative graph algorithms from the driver while all state stays in DataFrames.
 
 Each round builds one small plan on top of the previous round's state. To
-keep plans (and lineage after an executor loss) short, the state is written
-with ``DataFrame.checkpoint`` to the folder the cluster names in
-``spark.checkpoint.dir``; only convergence scalars come back to the driver.
+keep plans (and recomputation after an executor loss) short, the state is
+written as a Parquet table below the folder the cluster names in
+``spark.checkpoint.dir`` and read back; only convergence scalars come back
+to the driver.
+
+A written table is used rather than ``DataFrame.checkpoint``: a checkpointed
+frame still carries the logical plan it came from, so a state that joins
+itself every round drags along a plan that grows with the number of rounds,
+and planning time explodes after a few dozen rounds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netframe.session import checkpoint_root
+from netframe.session import checkpoint_root, work_dir
 
 
 class IterationLimit(RuntimeError):
@@ -18,23 +24,32 @@ class IterationLimit(RuntimeError):
 
 
 class Rounds:
-    """Round bookkeeping: reliable checkpoints and a hard round limit."""
+    """Round bookkeeping: lineage cuts to written tables and a hard round limit.
 
-    def __init__(self, spark: SparkSession, max_iter: int, what: str, checkpoint_every: int = 1):
+    Round tables of one run live in one fresh folder; results may still read
+    earlier rounds' tables, so they are left in place.
+    """
+
+    def __init__(self, spark: SparkSession, max_iter: int, what: str):
         checkpoint_root(spark)
+        self.spark = spark
         self.max_iter = max_iter
         self.what = what
         self.done = 0
-        self.every = checkpoint_every
-        self._live: list[DataFrame] = []
+        self._base: str | None = None
+        self._cuts = 0
 
     def cut(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder and cut its lineage;
-        the checkpoint keeps the frame's partitioning."""
-        return df.checkpoint(eager=True)
+        """Write ``df`` below the shared checkpoint folder and read it back."""
+        if self._base is None:
+            self._base = work_dir(self.spark, self.what)
+        self._cuts += 1
+        path = f"{self._base}/t{self._cuts:05d}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     def stationary(self, edges: DataFrame) -> DataFrame:
-        """Edges reused by every round, checkpointed once.
+        """Edges reused by every round, written once.
 
         They are deliberately not pinned to a hash partitioning by sender: a
         hub's edges would then sit in one partition that adaptive execution
@@ -43,21 +58,11 @@ class Rounds:
         return self.cut(edges)
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Keep one round's state for the next round.
-
-        Every ``checkpoint_every`` rounds the state is checkpointed; in between
-        it is only persisted, and the caller's convergence action
-        materialises it. A lost executor then recomputes at most
-        ``checkpoint_every`` rounds from the last checkpoint.
-        """
-        out = self.cut(df) if self.done % self.every == 0 else df.persist()
-        self._live.append(out)
-        return out
+        """Keep one round's state for the next round (a written table)."""
+        return self.cut(df)
 
     def release(self) -> None:
-        """Drop the persisted states older than the latest one."""
-        while len(self._live) > 1:
-            self._live.pop(0).unpersist()
+        """Nothing to drop: round states are written tables, not cached blocks."""
 
     def step(self) -> int:
         self.done += 1
