@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark graph jobs."""
+"""Plain-Python implementations used to check the Spark graph jobs."""
 
 from __future__ import annotations
 

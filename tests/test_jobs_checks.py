@@ -33,7 +33,7 @@ def _auc(scored):
 
 
 def _py_payload(text):
-    """Reference parse of one payload with the json module."""
+    """Parse one payload with the json module, for comparison."""
     try:
         obj = json.loads(text)
     except ValueError:

@@ -1,4 +1,4 @@
-"""Iterative graph jobs against plain-Python reference implementations."""
+"""Iterative graph jobs against plain-Python implementations of the same algorithms."""
 
 from collections import defaultdict
 

@@ -109,7 +109,7 @@ def test_chart_operators(spark):
     assert f == {("start", "a"): (2, 2), ("a", "b"): (1, 1), ("b", "b"): (1, 1)}
 
 
-def test_nation_trade_slice_matches_published_rows(spark):
+def test_nation_trade_top_rows(spark):
     rows = trade.nation_trade_exports(spark, os.path.join(data_root(), "sf0.001")).collect()
     assert [r.nation for r in rows] == ["NATION_3", "NATION_8", "NATION_19", "NATION_20", "NATION_18"]
     assert all(r.partners == 24 for r in rows)
