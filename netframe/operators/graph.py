@@ -3,8 +3,9 @@
 A :class:`Graph` is ``vertices(id)`` plus ``edges(src, dst, weight)`` and a
 ``directed`` flag. Undirected graphs store each edge once with
 ``src < dst``; :meth:`Graph.adjacency` mirrors it for traversal. Iterative
-algorithms run one Spark plan per round, checkpoint their state, and bring
-back only convergence counts (see :mod:`netframe.operators.iterate`).
+algorithms run one Spark plan per round, write their state as a table below
+the checkpoint folder, and bring back only convergence scalars (see
+:mod:`netframe.operators.iterate`).
 
 Scale notes. Message passing joins the adjacency with per-vertex state on
 the sender id; a vertex with a huge degree makes one skewed join key, which
