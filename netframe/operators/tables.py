@@ -33,9 +33,10 @@ def _names(cols: str | Sequence[str] | None) -> list[str]:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after counting it; otherwise leave the join to a shuffle.
 
-    The frame is cached first so the count and the join share one evaluation.
+    Meant for inputs of bounded size (reference tables, per-key statistics):
+    counting evaluates them once more, which is cheap, and nothing stays
+    cached in a long-lived session.
     """
-    df = df.cache()
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
