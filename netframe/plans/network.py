@@ -159,6 +159,23 @@ def hub_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.removal_impact(g, exchanges)
 
 
+HUB_REMOVAL_IMPACT_SQL = f"""
+WITH RECURSIVE {EDGE_CTES},
+ex AS (SELECT account_id AS id FROM accounts WHERE lower(trim(holder_kind)) = 'exchange'),
+m AS (SELECT src AS x, dst AS y FROM e UNION SELECT dst, src FROM e),
+r(id, c) AS (SELECT id, id FROM v UNION SELECT m.y, r.c FROM r JOIN m ON r.id = m.x),
+v2 AS (SELECT id FROM v WHERE id NOT IN (SELECT id FROM ex)),
+m2 AS (SELECT x, y FROM m WHERE x IN (SELECT id FROM v2) AND y IN (SELECT id FROM v2)),
+r2(id, c) AS (SELECT id, id FROM v2 UNION SELECT m2.y, r2.c FROM r2 JOIN m2 ON r2.id = m2.x),
+s1 AS (SELECT c, count(*) AS n FROM (SELECT id, min(c) AS c FROM r GROUP BY id) GROUP BY c),
+s2 AS (SELECT c, count(*) AS n FROM (SELECT id, min(c) AS c FROM r2 GROUP BY id) GROUP BY c)
+SELECT 'before' AS scenario, sum(n)::BIGINT AS n_vertices, count(*)::BIGINT AS n_components,
+       max(n)::BIGINT AS largest_component, sum(n * (n - 1) / 2)::BIGINT AS connected_pairs FROM s1
+UNION ALL
+SELECT 'after', sum(n)::BIGINT, count(*)::BIGINT, max(n)::BIGINT, sum(n * (n - 1) / 2)::BIGINT FROM s2
+"""
+
+
 def strongest_tie_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum spanning forest of the undirected graph weighted by transfer counts."""
     g = transfer_graph(spark, data_dir, directed=False, with_accounts=False)
