@@ -170,30 +170,50 @@ def assortativity(g: Graph) -> DataFrame:
 
 
 # G7 -------------------------------------------------------------------------
-def components(g: Graph, max_iter: int = 200) -> DataFrame:
-    """Weakly connected components: ``id, component`` (smallest member id).
-
-    Minimum-label propagation where only vertices whose label dropped send
-    messages, combined with pointer jumping (a vertex adopts its label's
-    label), which shortens long chains to logarithmic rounds.
+def connected_labels(edges: DataFrame, max_iter: int = 200) -> DataFrame:
+    """Smallest connected vertex of every vertex on an edge: ``id, component``.
+
+    ``edges`` has ``src`` and ``dst``. Each round first links the larger
+    neighbours of a vertex to its smallest neighbour, then the smaller ones
+    (large-star and small-star steps), until every vertex hangs directly below the
+    smallest of its component. The rounds grow with the logarithm of the graph,
+    not with the length of its chains, and no step gathers a vertex's neighbours.
     """
-    spark = g.spark
-    rounds = Rounds(spark, max_iter, "components")
-    adj = rounds.stationary(g.as_undirected().adjacency().select("src", "dst"))
-    labels = rounds.cut(g.vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed")))
-    while True:
+    rounds = Rounds(edges.sparkSession, max_iter, "components")
+
+    def below(links: DataFrame) -> DataFrame:
+        return links.groupBy("src").agg(F.min("dst").alias("low"))
+
+    def state(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
+
+    links = rounds.cut(edges.filter(F.col("src") != F.col("dst"))
+                       .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    before = state(links)
+    while before[0]:
         rounds.step()
-        senders = labels.filter("changed").select(F.col("id").alias("src"), "label")
-        msgs = adj.join(senders, "src").groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("m"))
-        prop = labels.join(msgs, "id", "left").select(
-            "id", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label"))
-        jump = prop.select(F.col("id").alias("label"), F.col("label").alias("ll"))
-        new = prop.join(jump, "label", "left").select(
-            "id", F.least("label", F.coalesce("ll", "label")).alias("label"), "old")
-        new = rounds.cut(new.select("id", "label", (F.col("label") != F.col("old")).alias("changed")))
-        if new.filter("changed").limit(1).count() == 0:
-            return new.select("id", F.col("label").alias("component"))
-        labels = new
+        both = links.unionAll(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        large = (both.join(below(both), "src").filter(F.col("dst") > F.col("src"))
+                 .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct())
+        small = (large.join(below(large), "src")
+                 .select(F.explode(F.array(F.struct("src", F.col("low").alias("dst")),
+                                           F.struct(F.col("dst").alias("src"), F.col("low").alias("dst")))).alias("e"))
+                 .select("e.*").filter(F.col("src") != F.col("dst")).distinct())
+        links = rounds.cut(small)
+        after = state(links)
+        if after == before:
+            break
+        before = after
+    roots = links.select(F.col("dst").alias("id")).distinct()
+    return (links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+            .unionAll(roots.select("id", F.col("id").alias("component"))))
+
+
+def components(g: Graph, max_iter: int = 200) -> DataFrame:
+    """Weakly connected components: ``id, component`` (smallest member id)."""
+    labels = connected_labels(g.edges.select("src", "dst"), max_iter)
+    return (g.vertices.select("id").join(labels, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def component_sizes(labels: DataFrame, label: str = "component") -> DataFrame:
