@@ -231,7 +231,7 @@ class UnitCache:
     when they occur and forgotten afterwards.
     """
 
-    def __init__(self, encode, most: int = 500_000):
+    def __init__(self, encode, most: int = 300_000):
         self.encode, self.most = encode, most
         self.number = _Numbers()
         self.values, self.size = np.zeros(0, np.int32), np.zeros(0, np.int64)
@@ -283,10 +283,11 @@ def _encoder(ranks: bytes) -> tuple[BytePairs, UnitCache]:
     return vocabulary, UnitCache(lambda units: of_pieces([PATTERN.findall(u) for u in units], vocabulary))
 
 
-def texts_in_parts(column: pa.Array, limit: int = 1 << 20) -> Iterator[list[str]]:
+def texts_in_parts(column: pa.Array, limit: int = 1 << 19) -> Iterator[list[str]]:
     """The texts of a column, some whole ones at a time; null counts as empty."""
     for part in arrays.chunks(column, limit):
         yield [t or "" for t in column.slice(part.first, len(part.bounds) - 1).to_pylist()]
+    pa.default_memory_pool().release_unused()
 
 
 def encode(text: Column, ranks: bytes) -> Column:
