@@ -225,9 +225,23 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", gen
     places = tables.cut(_places(rows, tables.cut(terms)))
     joined = marked.withColumn("_row", row).join(places.select(F.col("row").alias("_row"), F.col("terms").alias("_terms")),
                                                  "_row", "left")
-    outside = F.filter("_terms", lambda t: ~F.exists("_base", lambda b: (t["start"] < b["end"]) & (b["start"] < t["end"])))
-    return (joined.withColumn("_spans", F.sort_array(F.concat("_base", F.coalesce(outside, F.array().cast(SPANS)))))
-            .drop("_row", "_terms"))
+    return joined.withColumn("_spans", _combined(F.col("_base"), F.col("_terms"))).drop("_row", "_terms")
+
+
+def _combined(base: Column, terms: Column) -> Column:
+    """Pattern matches and the terms outside them, sorted by start and kind."""
+    def run(matches: pa.Array, lists: pa.Array) -> pa.Array:
+        rows = []
+        for held, more in zip(matches, lists):
+            spans = held.as_py()
+            if more.is_valid:
+                spans = spans + [t for t in more.as_py()
+                                 if not any(t["start"] < b["end"] and b["start"] < t["end"] for b in spans)]
+                spans.sort(key=lambda t: (t["start"], t["kind"]))
+            rows.append(spans)
+        return pa.array(rows, matches.type)
+
+    return F.arrow_udf(run, SPANS)(base, terms)
 
 
 def written(spans: str) -> Column:

@@ -17,8 +17,6 @@ from netframe.llm import (
     subword_classifier, token_counts, vector_caps,
 )
 
-TEXT, KEY = F.col("text"), F.col("doc_id")
-
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -37,7 +35,7 @@ def content_lines(spark: SparkSession, data_dir: str, examples: int = 1000) -> D
     """
     docs = _table(spark, data_dir, "documents")
     labelled = samples.labelled_texts(docs, _table(spark, data_dir, "labels"), "doc_id", "quality", examples)
-    verdict = line_labels.quality(TEXT, line_labels.fit(labelled))
+    verdict = line_labels.quality(F.col("text"), line_labels.fit(labelled))
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
@@ -63,10 +61,10 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None
 
 def quality_scores(spark: SparkSession, data_dir: str, examples: int = 3000) -> DataFrame:
     """Quality score of every document, learned from at most ``examples`` labelled ones outside the held-out third."""
-    docs, fold = _table(spark, data_dir, "documents"), samples.crc_remainder(KEY, 3)
+    docs, fold = _table(spark, data_dir, "documents"), samples.crc_remainder(F.col("doc_id"), 3)
     labels = _table(spark, data_dir, "labels").filter(fold != 1)
     model = subword_classifier.fit(samples.labelled_texts(docs, labels, "doc_id", "quality", examples))
-    scored = docs.select("doc_id", (fold == 1).alias("held_out"), subword_classifier.probability(TEXT, model).alias("score"))
+    scored = docs.select("doc_id", (fold == 1).alias("held_out"), subword_classifier.probability(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -74,22 +72,22 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | N
     """Checksums of every document's token ids and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizers)
     docs = _table(spark, data_dir, "documents")
-    return docs.select("doc_id", byte_pairs.round_trip(TEXT, ranks).alias("r")).select("doc_id", "r.*")
+    return docs.select("doc_id", byte_pairs.round_trip(F.col("text"), ranks).alias("r")).select("doc_id", "r.*")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None,
                           limit: int = 1024) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a model's context of ``limit`` tokens."""
-    counts = token_counts.count_tokens(TEXT, tokenizer_file("byte_bpe_50k.json", tokenizers))
+    counts = token_counts.count_tokens(F.col("text"), tokenizer_file("byte_bpe_50k.json", tokenizers))
     return (_table(spark, data_dir, "documents").select("doc_id", counts.alias("c")).select("doc_id", "c.*")
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
 def document_languages(spark: SparkSession, data_dir: str, examples: int = 400) -> DataFrame:
     """Language of every document, learned from at most ``examples`` labelled ones outside the held-out quarter."""
-    docs, fold = _table(spark, data_dir, "documents"), samples.crc_remainder(KEY, 4)
+    docs, fold = _table(spark, data_dir, "documents"), samples.crc_remainder(F.col("doc_id"), 4)
     labelled = samples.labelled_texts(docs, docs.filter(fold != 2), "doc_id", "lang", examples)
-    answer = language_parsing.identify(TEXT, language_parsing.fit(labelled))
+    answer = language_parsing.identify(F.col("text"), language_parsing.fit(labelled))
     return docs.select("doc_id", (fold == 2).alias("held_out"), answer.alias("a")).select("doc_id", "held_out", "a.*")
 
 
