@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netframe.operators.tables import attach_totals, broadcast_if_small, exact_quantiles
+from netframe.operators.tables import attach_totals, exact_quantiles, join_keys
 from netframe.functions.time import ntz, wall_micros
 
 
@@ -59,11 +59,10 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         *keys, "n", F.col("q_0").alias("q1"), F.col("q_1").alias("median"),
         F.col("q_2").alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    stats = broadcast_if_small(q)
     x = F.col(value).cast("double")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    j = df.filter(F.col(value).isNotNull()).join(stats, keys)
+    j = join_keys(df.filter(F.col(value).isNotNull()), q, keys)
     agg = j.groupBy(*keys).agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"), F.first("iqr").alias("iqr"),
@@ -122,7 +121,7 @@ def hierarchy(df: DataFrame, path: Sequence[str], value: Column | None = None,
     """
     parts = [F.coalesce(F.col(p).cast("string"), F.lit(missing)).alias(p) for p in path]
     measure = value if value is not None else F.count(F.lit(1))
-    base = df.select(*parts, *([] if value is None else []))
+    base = df.select(*parts, *[c for c in df.columns if c not in path])
     r = base.rollup(*path).agg(measure.alias("value"), F.grouping_id().alias("_g"))
     n = len(path)
     depth = F.lit(n)
@@ -144,7 +143,7 @@ def hierarchy(df: DataFrame, path: Sequence[str], value: Column | None = None,
             label = F.when(F.col("depth") == d, F.col(path[d - 1])).otherwise(label)
     return (r.filter(F.col("value") > 0)
             .select(node_id.alias("id"), parent.alias("parent"), label.alias("label"),
-                    "depth", F.col("value").cast("bigint").alias("value")))
+                    "depth", "value"))
 
 
 # C6 -------------------------------------------------------------------------

@@ -123,7 +123,7 @@ def degrees(g: Graph) -> DataFrame:
     out = attach_totals(out, n)
     return out.select(
         "id", F.col("in_degree").cast("bigint"), F.col("out_degree").cast("bigint"), "degree",
-        F.col("in_weight").cast("bigint"), F.col("out_weight").cast("bigint"),
+        "in_weight", "out_weight",
         F.when(F.col("_n") > 1, F.col("degree") / (F.col("_n") - 1)).alias("centrality"))
 
 
@@ -643,8 +643,8 @@ def modularity(g: Graph, labels: DataFrame) -> DataFrame:
     members = labels.groupBy("community").agg(F.count(F.lit(1)).alias("n_members"))
     out = attach_totals(per.join(members, "community", "left"), total)
     return out.select(
-        "community", F.col("n_members").cast("bigint"), F.col("internal_weight").cast("bigint"),
-        F.col("cut_weight").cast("bigint"),
+        "community", F.col("n_members").cast("bigint"), "internal_weight",
+        "cut_weight",
         (F.col("internal_weight") / F.col("_W") - F.pow(F.col("vol") / (2 * F.col("_W")), 2)).alias("term"))
 
 
@@ -811,7 +811,7 @@ def component_profile(g: Graph) -> DataFrame:
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("n_vertices"),
         F.count(F.lit(1)).cast("bigint").alias("n_components"),
         F.coalesce(F.max("size"), F.lit(0)).cast("bigint").alias("largest_component"),
-        F.coalesce(F.sum(F.col("size") * (F.col("size") - 1) / 2), F.lit(0)).cast("bigint")
+        F.coalesce(F.sum(F.expr("size * (size - 1) div 2")), F.lit(0)).cast("bigint")
         .alias("connected_pairs"))
 
 

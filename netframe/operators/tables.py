@@ -13,11 +13,9 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from netframe.functions.time import truncate, wall_micros
 from pyspark.sql import types as T
 
-# Largest row count a helper broadcasts after checking the size.
-BROADCAST_ROW_LIMIT = 2_000_000
+from netframe.functions.time import truncate, wall_micros
 
 
 def _col(c: str | Column) -> Column:
@@ -30,16 +28,11 @@ def _names(cols: str | Sequence[str] | None) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; otherwise leave the join to a shuffle.
-
-    Meant for inputs of bounded size (reference tables, per-key statistics):
-    counting evaluates them once more, which is cheap, and nothing stays
-    cached in a long-lived session.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys where NULL equals NULL, as grouping treats it; the keys appear once."""
+    renamed = right.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    on = [left[k].eqNullSafe(renamed[f"_key_{k}"]) for k in keys]
+    return left.join(renamed, on, how).drop(*[f"_key_{k}" for k in keys])
 
 
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
@@ -128,7 +121,7 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
                 .select(*keys, "_row.*"))
     if keep == "none":
         singles = df.groupBy(*keys).count().filter("count = 1").drop("count")
-        return df.join(singles, keys, "left_semi")
+        return join_keys(df, singles, keys, "left_semi")
     raise ValueError(f"keep must be first, last or none, not {keep!r}")
 
 
@@ -178,10 +171,7 @@ def merge_asof(left: DataFrame, right: DataFrame, by: Sequence[str], left_on: st
     intervals = r.select(*[F.col(k).alias(f"_i_{k}") for k in by], "_r_ts", "_r_next", "_v",
                          F.explode(F.sequence(day("_r_ts"), end)).alias("_i_day"))
     last_day = last_day.select(*[F.col(k).alias(f"_l_{k}") for k in by], "_last_day")
-    if broadcast is None:
-        intervals = broadcast_if_small(intervals)
-        last_day = broadcast_if_small(last_day)
-    elif broadcast:
+    if broadcast:
         intervals, last_day = F.broadcast(intervals), F.broadcast(last_day)
     lt = F.col(left_on)
     probe = left.join(last_day, [F.col(k) == F.col(f"_l_{k}") for k in by], "left")
@@ -473,7 +463,7 @@ def resample(df: DataFrame, keys: Sequence[str], ts: str, unit: str,
     hi = F.lit(end).cast(b.schema["bucket"].dataType) if end is not None else F.max("bucket")
     bounds = b.groupBy(*keys).agg(lo.alias("_lo"), hi.alias("_hi"))
     cal = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", step)).alias("bucket"))
-    return (cal.join(agg, keys + ["bucket"], "left")
+    return (join_keys(cal, agg, [*keys, "bucket"], "left")
             .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint")))
 
 

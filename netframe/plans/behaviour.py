@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netframe.operators.tables import broadcast_if_small, exact_quantiles
+from netframe.operators.tables import exact_quantiles
 from netframe.plans.common import current
 from netframe.plans.reports import CURRENT_SQL
 from netframe.sources.payments import graph_transfers, load, norm_currency
@@ -15,7 +17,7 @@ def institution_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settled transfer counts between sender and receiver institutions."""
     t = current(spark, data_dir, ["src_account_id", "dst_account_id", "status"]).filter(
         F.col("status") == "completed")
-    inst = broadcast_if_small(load(spark, data_dir, "institutions").select("institution_id"))
+    inst = load(spark, data_dir, "institutions").select("institution_id")
     acc = (load(spark, data_dir, "accounts").select("account_id", "institution_id")
            .join(inst, "institution_id", "left_semi"))
     t = (t.join(acc.select(F.col("account_id").alias("src_account_id"),
@@ -119,7 +121,7 @@ def pass_through_days(spark: SparkSession, data_dir: str, min_in: float = 1000,
         F.sum("amount").alias("out_total"))
     j = inflow.join(outflow, ["account_id", "day"], "left").withColumn(
         "out_total", F.coalesce("out_total", F.lit(0).cast("decimal(28,2)")))
-    return j.filter(F.col("out_total") >= F.lit(min_ratio) * F.col("in_total")).select(
+    return j.filter(F.col("out_total") >= F.lit(Decimal(str(min_ratio))) * F.col("in_total")).select(
         "account_id", "day", F.col("in_total").cast("decimal(28,2)"),
         F.col("out_total").cast("decimal(28,2)"), F.col("n_senders").cast("bigint"))
 

@@ -558,8 +558,7 @@ def transfers_with_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current transfers with sender and receiver account and institution details."""
     t = current(spark, data_dir, ["src_account_id", "dst_account_id", "created_at", "amount",
                                   "currency"])
-    inst = tb.broadcast_if_small(load(spark, data_dir, "institutions")
-                                 .select("institution_id", "name"))
+    inst = load(spark, data_dir, "institutions").select("institution_id", "name")
     acc = load(spark, data_dir, "accounts").select(
         "account_id", "institution_id", lower_trim("holder_kind").alias("kind"),
         upper_trim("country_code").alias("country"))

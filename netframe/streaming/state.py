@@ -23,6 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 class BatchLog:
     """An append-only table with one partition per micro-batch."""
 
@@ -34,9 +41,12 @@ class BatchLog:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def all(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
+        """Rows of all finished batches; a batch that was killed while writing has no success mark."""
+        jvm = self.spark.sparkContext._jvm
+        marks = jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/_SUCCESS")
+        fs = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = [mark.getPath().getParent().toString() for mark in fs.globStatus(marks) or []]
+        return self.spark.read.option("basePath", self.path).parquet(*done) if done else None
 
     def before(self, batch_id: int) -> DataFrame | None:
         """Rows of the batches committed before ``batch_id`` (partition-pruned)."""
@@ -61,9 +71,11 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
     stream's checkpoint remembers which files were processed.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    folder = f"{data_dir.rstrip('/')}/{name}"
-    if path_exists(spark, folder) and not folder.endswith(".parquet"):
-        return reader.parquet(folder)
+    for folder in (f"{data_dir.rstrip('/')}/{name}", f"{data_dir.rstrip('/')}/{name}.parquet"):
+        if is_folder(spark, folder):
+            return reader.parquet(folder)
+    if not path_exists(spark, f"{data_dir.rstrip('/')}/{name}.parquet"):
+        raise FileNotFoundError(f"no table {name} in {data_dir}")
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
