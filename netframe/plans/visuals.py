@@ -299,3 +299,24 @@ r AS (SELECT * FROM cur WHERE created_at < TIMESTAMP '2026-03-01'
 SELECT (row_number() OVER (ORDER BY created_at DESC, transfer_id DESC))::INT AS position,
        transfer_id, created_at, src_account_id, dst_account_id, amount, status FROM r
 """
+
+
+# ---------------------------------------------------------------------------
+def fx_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close of each currency's USD rate per day, for a candlestick chart.
+
+    Quotes without a rate are ignored and repeated ones count once.
+    """
+    rate = F.col("usd_per_unit")
+    quotes = load(spark, data_dir, "fx_rates").filter(rate.isNotNull() & ~F.isnan(rate)).distinct()
+    return (quotes.groupBy("currency", F.to_date("quoted_at").alias("day"))
+            .agg(F.min_by(rate, "quoted_at").alias("open"), F.max(rate).alias("high"), F.min(rate).alias("low"),
+                 F.max_by(rate, "quoted_at").alias("close"), F.count(F.lit(1)).alias("n_quotes")))
+
+
+FX_DAILY_CANDLES_SQL = """
+WITH quotes AS (SELECT DISTINCT * FROM fx_rates WHERE usd_per_unit IS NOT NULL AND NOT isnan(usd_per_unit))
+SELECT currency, quoted_at::DATE AS day, arg_min(usd_per_unit, quoted_at) AS open, max(usd_per_unit) AS high,
+       min(usd_per_unit) AS low, arg_max(usd_per_unit, quoted_at) AS "close", count(*) AS n_quotes
+FROM quotes GROUP BY 1, 2
+"""
