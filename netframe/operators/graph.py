@@ -17,9 +17,11 @@ round send messages. Triangle and two-hop listings orient edges by
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from netframe.operators.iterate import Rounds
 from netframe.operators.tables import attach_totals
@@ -327,29 +329,32 @@ def reach(g: Graph, sources: DataFrame, max_hops: int | None = None,
 
 
 # G10 ------------------------------------------------------------------------
-def shortest_paths(g: Graph, sources: DataFrame, cost: str = "weight", max_iter: int = 10_000,
-                   eps: float = 1e-12) -> DataFrame:
+def shortest_paths(g: Graph, sources: DataFrame, cost: str = "weight", max_iter: int = 10_000) -> DataFrame:
     """Least total cost from each source: ``source, id, distance, hops``.
 
     Bellman-Ford relaxation from the vertices improved in the previous round,
-    ordered by (distance, hops); distances within ``eps`` count as equal so
-    sums of the same terms in another order tie. Negative costs are rejected.
+    ordered by (distance, hops). Decimal costs are summed with 30 decimal places
+    and tie within 1e-25, which tells apart sums of fractions that doubles
+    confuse; other costs are summed as doubles and tie within 1e-12. Negative
+    costs are rejected.
     """
     spark = g.spark
-    adj = g.adjacency().select("src", "dst", F.col(cost).cast("double").alias("cost"))
+    exact = isinstance(g.edges.schema[cost].dataType, DecimalType)
+    kind, eps = ("decimal(37,30)", F.lit(Decimal("1e-25"))) if exact else ("double", F.lit(1e-12))
+    adj = g.adjacency().select("src", "dst", F.col(cost).cast(kind).alias("cost"))
     if adj.filter(F.col("cost") < 0).limit(1).count() > 0:
         raise ValueError("shortest_paths needs non-negative costs")
     rounds = Rounds(spark, max_iter, "shortest_paths")
     adj = rounds.cut(adj)
     best = rounds.cut(sources.select(F.col("id").alias("source"), "id").distinct()
-                      .withColumn("distance", F.lit(0.0)).withColumn("hops", F.lit(0)))
+                      .withColumn("distance", F.lit(0).cast(kind)).withColumn("hops", F.lit(0)))
     frontier = best
     while True:
         rounds.step()
         cand = (frontier.select("source", F.col("id").alias("src"), "distance", "hops")
                 .join(adj, "src")
                 .select("source", F.col("dst").alias("id"),
-                        (F.col("distance") + F.col("cost")).alias("distance"),
+                        (F.col("distance") + F.col("cost")).cast(kind).alias("distance"),
                         (F.col("hops") + 1).alias("hops")))
         w = Window.partitionBy("source", "id")
         cand = (cand.withColumn("_md", F.min("distance").over(w))
@@ -368,9 +373,36 @@ def shortest_paths(g: Graph, sources: DataFrame, cost: str = "weight", max_iter:
                           .unionByName(frontier))
 
 
+def nearest_other(g: Graph, targets: DataFrame, max_iter: int = 10_000) -> DataFrame:
+    """The shortest directed path from each target to another target: ``id, path``.
+
+    ``targets`` has ``id``; among equally short paths the smallest, compared id by
+    id, wins. All targets are searched at once against the edges' direction. A
+    vertex keeps its best path to each of its two nearest targets: whichever
+    target asks, one of the two is another one.
+    """
+    rounds = Rounds(g.spark, max_iter, "nearest_other")
+    adj = rounds.cut(g.adjacency().select("src", "dst").distinct())
+    frontier = found = rounds.cut(targets.select("id").distinct().select(
+        "id", F.col("id").alias("target"), F.array("id").alias("path")))
+    best = Window.partitionBy("id").orderBy("path")
+    while not frontier.isEmpty():
+        rounds.step()
+        steps = (adj.join(frontier.select(F.col("id").alias("dst"), "target", "path"), "dst")
+                 .groupBy(F.col("src").alias("id"), "target").agg(F.min("path").alias("path")))
+        held = found.groupBy("id").agg(F.collect_set("target").alias("held"))
+        fresh = (steps.join(held, "id", "left").withColumn("held", F.coalesce("held", F.array().cast("array<bigint>")))
+                 .filter((F.size("held") < 2) & ~F.array_contains("held", F.col("target")))
+                 .withColumn("_n", F.row_number().over(best)).filter(F.col("_n") <= 2)
+                 .filter(F.col("_n") <= 2 - F.size("held")))
+        frontier = rounds.cut(fresh.select("id", "target", F.concat(F.array("id"), "path").alias("path")))
+        found = rounds.cut(found.unionByName(frontier))
+    return found.filter(F.col("id") != F.col("target")).join(targets.select("id"), "id", "left_semi").select("id", "path")
+
+
 # G11 ------------------------------------------------------------------------
 def pagerank(g: Graph, damping: float = 0.85, seeds: DataFrame | None = None,
-             tol: float = 1e-6, max_iter: int = 1000) -> DataFrame:
+             tol: float = 1e-5, max_iter: int = 1000) -> DataFrame:
     """Weighted PageRank ``id, rank`` summing to 1 (Page et al. 1999).
 
     Teleport and dangling mass follow the uniform vector, or ``seeds`` (a
@@ -447,6 +479,45 @@ def eigenvector(g: Graph, tol: float = 1e-7, max_iter: int = 5000, floor: float
             return x.select("id", F.col("x").alias("centrality"))
 
 
+def hubs_authorities(g: Graph, tol: float = 1e-5, floor: float = 1e-10, max_iter: int = 5000) -> DataFrame:
+    """Hub and authority scores (Kleinberg 1999), each summing to 1: ``id, hub, authority``.
+
+    Starts from equal hub scores. Stops once the remaining relative error of every
+    hub of at least ``floor``, estimated from how fast the changes shrink, is below
+    ``tol``. All scores are 0 in a graph without edges.
+    """
+    rounds = Rounds(g.spark, max_iter, "hubs_authorities")
+    adj = rounds.stationary(g.adjacency().select("src", "dst", F.col("weight").cast("double").alias("weight")))
+
+    def authority(hubs: DataFrame) -> DataFrame:
+        return (adj.join(hubs.select(F.col("id").alias("src"), "hub"), "src").groupBy("dst")
+                .agg(F.sum(F.col("weight") * F.col("hub")).alias("authority")))
+
+    hubs = adj.select(F.col("src").alias("id")).distinct().withColumn("hub", F.lit(1.0))
+    before = None
+    while True:
+        rounds.step()
+        paid = (adj.join(authority(hubs), "dst").groupBy(F.col("src").alias("id"))
+                .agg(F.sum(F.col("weight") * F.col("authority")).alias("new")))
+        state = rounds.keep(paid.join(hubs, "id"))
+        total = state.agg(F.sum("new")).first()[0]
+        if not total:
+            return g.vertices.select("id", F.lit(0.0).alias("hub"), F.lit(0.0).alias("authority"))
+        new = F.col("new") / F.lit(float(total))
+        delta = state.filter(F.greatest(new, "hub") >= floor).agg(
+            F.max(F.abs(new - F.col("hub")) / F.greatest(new, "hub"))).first()[0] or 0.0
+        hubs = state.select("id", new.alias("hub"))
+        shrink = delta / before if before else 1.0
+        if delta == 0 or (shrink < 1 and delta * max(1.0, shrink / (1 - shrink)) < tol):
+            break
+        before = delta
+    scores = rounds.cut(authority(hubs))
+    share = F.col("authority") / scores.agg(F.sum("authority")).scalar()
+    return (g.vertices.select("id").join(hubs, "id", "left")
+            .join(scores.select(F.col("dst").alias("id"), share.alias("authority")), "id", "left")
+            .fillna(0.0, ["hub", "authority"]))
+
+
 # G13 ------------------------------------------------------------------------
 def closeness(g: Graph, sources: DataFrame) -> DataFrame:
     """Closeness r^2 / ((n - 1) sum d) over the r other reached vertices (0 if

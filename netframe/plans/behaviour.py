@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from netframe.operators.iterate import Rounds
 from netframe.operators.tables import exact_quantiles
 from netframe.plans.common import current
 from netframe.plans.reports import CURRENT_SQL
@@ -106,24 +107,33 @@ SELECT month, n::BIGINT AS n_transfers, f::BIGINT AS n_first, f / n AS share_fir
 """
 
 
-def pass_through_days(spark: SparkSession, data_dir: str, min_in: float = 1000,
-                      min_ratio: float = 0.8, min_senders: int = 3) -> DataFrame:
-    """Account-days where money from several senders came in and mostly went out again."""
-    t = (current(spark, data_dir, ["src_account_id", "dst_account_id", "status", "amount",
-                                   "currency", "created_at"])
-         .filter((F.col("status") == "completed") & (norm_currency() == "USD")
-                 & F.col("amount").isNotNull() & (F.col("src_account_id") != F.col("dst_account_id")))
-         .withColumn("day", F.to_date("created_at")))
-    inflow = t.groupBy(F.col("dst_account_id").alias("account_id"), "day").agg(
+def _passed_through(payments: DataFrame, min_in: float, min_ratio: float, min_senders: int) -> DataFrame:
+    """Account-days of ``payments`` that took in money from several senders and passed most of it on."""
+    inflow = payments.groupBy(F.col("dst_account_id").alias("account_id"), "day").agg(
         F.sum("amount").alias("in_total"), F.count_distinct("src_account_id").alias("n_senders"))
     inflow = inflow.filter((F.col("in_total") >= min_in) & (F.col("n_senders") >= min_senders))
-    outflow = t.groupBy(F.col("src_account_id").alias("account_id"), "day").agg(
+    outflow = payments.groupBy(F.col("src_account_id").alias("account_id"), "day").agg(
         F.sum("amount").alias("out_total"))
     j = inflow.join(outflow, ["account_id", "day"], "left").withColumn(
         "out_total", F.coalesce("out_total", F.lit(0).cast("decimal(28,2)")))
-    return j.filter(F.col("out_total") >= F.lit(Decimal(str(min_ratio))) * F.col("in_total")).select(
-        "account_id", "day", F.col("in_total").cast("decimal(28,2)"),
-        F.col("out_total").cast("decimal(28,2)"), F.col("n_senders").cast("bigint"))
+    return j.filter(F.col("out_total") >= F.lit(Decimal(str(min_ratio))) * F.col("in_total"))
+
+
+def _settled_usd_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled US dollar transfers between two known, different accounts."""
+    return (current(spark, data_dir, ["src_account_id", "dst_account_id", "status", "amount", "currency",
+                                      "created_at"])
+            .filter((F.col("status") == "completed") & (norm_currency() == "USD")
+                    & F.col("amount").isNotNull() & (F.col("src_account_id") != F.col("dst_account_id")))
+            .select("src_account_id", "dst_account_id", "amount", F.to_date("created_at").alias("day")))
+
+
+def pass_through_days(spark: SparkSession, data_dir: str, min_in: float = 1000,
+                      min_ratio: float = 0.8, min_senders: int = 3) -> DataFrame:
+    """Account-days where money from several senders came in and mostly went out again."""
+    days = _passed_through(_settled_usd_payments(spark, data_dir), min_in, min_ratio, min_senders)
+    return days.select("account_id", "day", F.col("in_total").cast("decimal(28,2)"),
+                       F.col("out_total").cast("decimal(28,2)"), F.col("n_senders").cast("bigint"))
 
 
 PASS_THROUGH_DAYS_SQL = f"""
@@ -138,3 +148,73 @@ SELECT i.account_id, i.day, in_total::DECIMAL(28,2) AS in_total,
 FROM i LEFT JOIN o USING (account_id, day)
 WHERE in_total >= 1000 AND n_senders >= 3 AND coalesce(out_total, 0) >= 0.8 * in_total
 """
+
+
+def mule_chain_paths(spark: SparkSession, data_dir: str, min_in: float = 1000, min_ratio: float = 0.8,
+                     min_senders: int = 3, min_steps: int = 3) -> DataFrame:
+    """Chains of pass-through account-days within two consecutive days, over both payment rails.
+
+    Paths grow by one account-day a round. A path is reported when no account-day
+    fits before or after it, so no reported path is part of a longer one.
+    """
+    instant = load(spark, data_dir, "instant_payments").dropDuplicates(["payment_id"]).filter(
+        F.col("amount").isNotNull() & (F.col("src_account_id") != F.col("dst_account_id")))
+    rounds = Rounds(spark, 10_000, "mule-chains")
+    paid = rounds.cut(
+        _settled_usd_payments(spark, data_dir)
+        .unionByName(instant.select("src_account_id", "dst_account_id", "amount", F.to_date("settled_at").alias("day")))
+        .groupBy("src_account_id", "dst_account_id", "day").agg(F.sum("amount").alias("amount")))
+    mules = rounds.cut(_passed_through(paid, min_in, min_ratio, min_senders).select("account_id", "day"))
+    links = rounds.cut(
+        paid.join(mules.toDF("src_account_id", "day"), ["src_account_id", "day"])
+        .select(F.col("src_account_id").alias("a"), F.col("day").alias("d"), F.col("dst_account_id").alias("b"),
+                F.explode(F.array("day", F.date_add("day", 1))).alias("e"), F.col("amount").alias("link"))
+        .join(mules.toDF("b", "e"), ["b", "e"], "left_semi"))
+
+    def step(account: str, day: str) -> Column:
+        return F.struct(F.col(account).alias("account"), F.col(day).alias("day"))
+
+    def absent(account: str) -> Column:
+        return ~F.exists("steps", lambda s: s["account"] == F.col(account))
+
+    first, last = F.element_at("steps", 1), F.element_at("steps", -1)
+    after = ((last["account"] == F.col("a")) & (last["day"] == F.col("d")) & absent("b")
+             & (F.col("e") <= F.date_add(first["day"], 1)))
+    before = ((first["account"] == F.col("b")) & (first["day"] == F.col("e")) & absent("a")
+              & (last["day"] <= F.date_add("d", 1)))
+    paths = rounds.cut(links.select(F.array(step("a", "d"), step("b", "e")).alias("steps"),
+                                    F.col("link").alias("passed")))
+    whole = paths.limit(0)
+    while not paths.isEmpty():
+        rounds.step()
+        ended = paths.filter(F.size("steps") >= min_steps).join(links, after, "left_anti")
+        whole = rounds.cut(whole.unionByName(ended.join(links, before, "left_anti")))
+        paths = rounds.cut(paths.join(links, after).select(
+            F.concat("steps", F.array(step("b", "e"))).alias("steps"), F.least("passed", "link").alias("passed")))
+    text = F.transform("steps", lambda s: F.concat_ws("@", s["account"].cast("string"), s["day"].cast("string")))
+    return whole.select(F.array_join(text, ">").alias("path"), F.size("steps").alias("n_steps"),
+                        first["day"].alias("first_day"), last["day"].alias("last_day"),
+                        F.col("passed").cast("decimal(28,2)"))
+
+
+MULE_CHAIN_PATHS_SQL = f"""
+WITH RECURSIVE {CURRENT_SQL.strip()},
+p AS (SELECT src_account_id AS a, dst_account_id AS b, created_at::DATE AS d, amount FROM cur
+      WHERE status = 'completed' AND upper(trim(currency)) = 'USD'
+      UNION ALL SELECT src_account_id, dst_account_id, settled_at::DATE, amount
+      FROM (SELECT DISTINCT ON (payment_id) * FROM instant_payments)),
+t AS (SELECT a, b, d, sum(amount) AS amount FROM p WHERE a <> b AND amount IS NOT NULL GROUP BY 1, 2, 3),
+i AS (SELECT b AS a, d, sum(amount) AS total FROM t GROUP BY 1, 2 HAVING count(*) >= 3 AND total >= 1000),
+o AS (SELECT a, d, sum(amount) AS total FROM t GROUP BY 1, 2),
+m AS (SELECT a, d FROM i JOIN o USING (a, d) WHERE o.total >= 0.8 * i.total),
+l AS (SELECT t.a, t.d, t.b, y.d AS e, amount FROM t JOIN m x ON t.a = x.a AND t.d = x.d
+      JOIN m y ON t.b = y.a AND y.d IN (t.d, t.d + 1)),
+r AS (SELECT [a, b] AS ids, [d, e] AS days, amount AS passed FROM l
+      UNION ALL SELECT list_append(ids, b), list_append(days, e), least(passed, amount)
+      FROM r JOIN l ON ids[-1] = a AND days[-1] = d AND NOT list_contains(ids, b) AND e <= days[1] + 1)
+SELECT array_to_string(list_transform(list_zip(ids, days), lambda x: x[1]::VARCHAR || '@' || x[2]::VARCHAR), '>') AS path,
+       len(ids)::INT AS n_steps, days[1] AS first_day, days[-1] AS last_day, passed
+FROM r WHERE len(ids) >= 3
+  AND NOT EXISTS (SELECT 1 FROM l WHERE ids[-1] = a AND days[-1] = d AND NOT list_contains(ids, b) AND e <= days[1] + 1)
+  AND NOT EXISTS (SELECT 1 FROM l WHERE ids[1] = b AND days[1] = e AND NOT list_contains(ids, a) AND days[-1] <= d + 1)
+"""

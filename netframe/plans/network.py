@@ -252,12 +252,26 @@ FROM b GROUP BY id
 
 
 def tie_strength_paths(spark: SparkSession, data_dir: str, sources=PAYROLL_ACCOUNTS) -> DataFrame:
-    """Least-cost paths from payroll payers; a pair with n transfers costs 1/n."""
+    """Least-cost paths from payroll payers; a pair with n transfers costs 1/n, summed as exact decimals."""
     g = transfer_graph(spark, data_dir, with_accounts=False)
-    g = gr.Graph(g.vertices, g.edges.withColumn("weight", 1.0 / F.col("weight")), True)
+    cost = (F.lit(1).cast("decimal(31,30)") / F.col("weight").cast("decimal(20,0)")).cast("decimal(37,30)")
+    g = gr.Graph(g.vertices, g.edges.withColumn("weight", cost), True)
     p = gr.shortest_paths(g, _ids(spark, sources))
     return p.filter(F.col("source") != F.col("id")).select(
-        "source", F.col("id").alias("account_id"), "distance", F.col("hops").cast("int"))
+        "source", F.col("id").alias("account_id"), F.col("distance").cast("double"), F.col("hops").cast("int"))
+
+
+def fraud_link_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How suspects are connected: the shortest chain of transfers from each fraud account to another one."""
+    fraud = _fraud_accounts(spark, data_dir)
+    p = gr.nearest_other(transfer_graph(spark, data_dir, with_accounts=False), fraud)
+    return p.select(F.col("id").alias("account_id"), F.element_at("path", -1).alias("linked_account"),
+                    (F.size("path") - 1).alias("hops"), "path")
+
+
+def hub_authority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who pays the important receivers (hubs), and who is paid by the important payers (authorities)."""
+    return gr.hubs_authorities(transfer_graph(spark, data_dir)).withColumnRenamed("id", "account_id")
 
 
 def account_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

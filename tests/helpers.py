@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "institutions", "fx_rates", "accounts", "transfers", "account_updates",
-    "case_reviews", "feed_messages", "region", "nation", "customer", "supplier", "part",
+    "case_reviews", "feed_messages", "instant_payments", "region", "nation", "customer", "supplier", "part",
     "orders", "lineitem",
 )
 

@@ -3,7 +3,9 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from netframe.operators import graph as gr
 from netframe.plans import network
 from tests import brute
 from tests.helpers import data_dir
@@ -184,3 +186,61 @@ def test_hub_removal_impact(spark, graph):
     got = {r[0]: tuple(r[1:]) for r in network.hub_removal_impact(spark, data_dir()).collect()}
     assert got["before"] == profile(vertices)
     assert got["after"] == profile(set(vertices) - ex)
+
+
+def test_fraud_link_paths(spark, graph):
+    _, edges, con = graph
+    fraud = {r[0] for r in con.sql("SELECT DISTINCT account_id FROM case_reviews WHERE outcome = 'fraud'").fetchall()}
+    following = defaultdict(list)
+    for a, b in edges:
+        following[a].append(b)
+    want = {}
+    for start in fraud:
+        paths, seen = [(start,)], {start}
+        while paths and start not in want:
+            # the smallest path to each newly reached account is enough for the smallest path overall
+            longer = {}
+            for path in sorted(paths):
+                for b in sorted(following[path[-1]]):
+                    if b not in seen:
+                        longer.setdefault(b, path + (b,))
+            seen |= set(longer)
+            ends = [p for b, p in longer.items() if b in fraud]
+            if ends:
+                want[start] = min(ends)
+            paths = list(longer.values())
+    got = {r.account_id: r for r in network.fraud_link_paths(spark, data_dir()).collect()}
+    assert {a: tuple(r.path) for a, r in got.items()} == want
+    assert all(r.linked_account == r.path[-1] and r.hops == len(r.path) - 1 for r in got.values())
+
+
+def test_hub_authority_scores(spark, graph):
+    vertices, edges, _ = graph
+    hub = dict.fromkeys(vertices, 1.0)
+    for _ in range(2000):
+        authority, new = dict.fromkeys(vertices, 0.0), dict.fromkeys(vertices, 0.0)
+        for (a, b), w in edges.items():
+            authority[b] += w * hub[a]
+        total = sum(authority.values())
+        authority = {v: x / total for v, x in authority.items()}
+        for (a, b), w in edges.items():
+            new[a] += w * authority[b]
+        total = sum(new.values())
+        new = {v: x / total for v, x in new.items()}
+        settled = all(abs(new[v] - hub[v]) <= 1e-12 for v in vertices)
+        hub = new
+        if settled:
+            break
+    got = _rows(network.hub_authority_scores(spark, data_dir()))
+    assert set(got) == set(vertices)
+    assert all(_rel_close(got[v][0], hub[v]) and _rel_close(got[v][1], authority[v]) for v in vertices)
+
+
+def test_paths_tell_apart_costs_that_doubles_confuse(spark):
+    """1/1338 + 1/577 + 1/1207 is less than 1/460 + 1/881 by less than 1e-12."""
+    pairs = spark.createDataFrame([(1, 2, 1338), (2, 3, 577), (3, 9, 1207), (1, 4, 460), (4, 9, 881)],
+                                  "src bigint, dst bigint, n bigint")
+    cost = (F.lit(1).cast("decimal(31,30)") / F.col("n").cast("decimal(20,0)")).cast("decimal(37,30)")
+    g = gr.from_edges(pairs.withColumn("cost", cost), weight="cost")
+    best = gr.shortest_paths(g, spark.createDataFrame([(1,)], "id bigint"))
+    assert best.filter("id = 9").first().hops == 3
