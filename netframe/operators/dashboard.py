@@ -155,8 +155,3 @@ def page(df: DataFrame, order: Sequence[tuple[str, bool]], after: Sequence | Non
     rows = (df.filter(cond) if cond is not None else df).orderBy(*cols).limit(size)
     # at most ``size`` rows: number them in one sorted window
     return rows.withColumn(position, F.row_number().over(Window.orderBy(*cols)).cast("int"))
-
-
-def with_share(df: DataFrame, n: str, name: str = "share") -> DataFrame:
-    total = df.agg(F.sum(n).alias("_total"))
-    return attach_totals(df, total).withColumn(name, F.col(n) / F.col("_total")).drop("_total")

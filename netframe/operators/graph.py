@@ -441,7 +441,6 @@ def pagerank(g: Graph, damping: float = 0.85, seeds: DataFrame | None = None,
         rel = F.when(F.col("rank") > 0, F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
         delta, dangling = new.agg(F.max(rel), F.sum(F.when(F.col("dangling"), F.col("rank")))).first()
         dangling = dangling or 0.0
-        rounds.release()
         state = new.drop("old")
         if delta is None or delta < tol:
             return state.select("id", "rank")
@@ -472,7 +471,6 @@ def eigenvector(g: Graph, tol: float = 1e-7, max_iter: int = 5000, floor: float
         # largest relative change of x follows from them without another pass
         ratio = F.when((F.col("y") > 0) & (F.col("old") >= floor), F.col("old") / F.col("y"))
         norm, r_min, r_max = y.agg(F.sqrt(F.sum(F.col("y") * F.col("y"))), F.min(ratio), F.max(ratio)).first()
-        rounds.release()
         x = y.select("id", (F.col("y") / F.lit(float(norm))).alias("x"))
         delta = None if r_min is None else max(abs(1 - norm * r_min), abs(1 - norm * r_max))
         if delta is None or delta < tol:

@@ -61,9 +61,6 @@ class Rounds:
         """Keep one round's state for the next round (a written table)."""
         return self.cut(df)
 
-    def release(self) -> None:
-        """Nothing to drop: round states are written tables, not cached blocks."""
-
     def step(self) -> int:
         self.done += 1
         if self.done > self.max_iter:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netframe.session import work_dir
+from netframe.sources.io import publish_version
 from netframe.sources.payments import load
 
 UPDATABLE = ("status", "risk_tier", "country_code", "display_name", "daily_limit")
@@ -29,15 +30,15 @@ def apply_account_updates(spark: SparkSession, data_dir: str, target: str | None
 
     Per account and field the update with the greatest ``(changed_at,
     update_id)`` wins (repeats count once, ``op`` is ignored). Updates of
-    unknown accounts go to a side table. The merged table is written as a new
-    table (never over the input) and returned; rerunning gives the same table.
+    unknown accounts go to a side table. Both tables are written as new versions
+    below ``target`` and ``rejected``, never over the input or an earlier run;
+    rerunning gives the same table. ``latest_version`` finds the newest finished one.
     """
     acc = load(spark, data_dir, "accounts")
     upd = load(spark, data_dir, "account_updates").distinct()
     known = upd.join(acc.select("account_id"), "account_id", "left_semi")
     base = target or work_dir(spark, "accounts-merged")
-    (upd.join(acc.select("account_id"), "account_id", "left_anti")
-     .write.mode("errorifexists").parquet(rejected or f"{base}-rejected"))
+    publish_version(upd.join(acc.select("account_id"), "account_id", "left_anti"), rejected or f"{base}-rejected")
     win = (known.filter(F.col("field").isin(list(UPDATABLE)))
            .groupBy("account_id", "field")
            .agg(F.max_by(F.struct("new_value"), F.struct("changed_at", "update_id")).alias("w"),
@@ -54,9 +55,7 @@ def apply_account_updates(spark: SparkSession, data_dir: str, target: str | None
             cols.append(F.when(has, new).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    result = merged.select(*cols, "last_changed_at")
-    result.write.mode("errorifexists").parquet(base)
-    return spark.read.parquet(base)
+    return publish_version(merged.select(*cols, "last_changed_at"), base)
 
 
 APPLY_ACCOUNT_UPDATES_SQL = """

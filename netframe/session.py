@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,12 +54,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's intermediate tables, below the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/netframe-work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The file-system path of a local folder, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
