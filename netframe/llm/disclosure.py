@@ -4,8 +4,9 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers. Removing t
 is not enough when other words reveal them: a nickname that only ever appears next
 to one address identifies its owner. How much a term reveals about a protected value
 is measured by their pointwise mutual information over all documents, as a share of
-the value's own information. Terms above a threshold are generalised, and terms that
-reveal everything are removed, wherever they occur.
+the value's own information. A group of near copies counts as one document, so a page
+that was copied often proves no more than one. Terms above a threshold are generalised,
+and terms that reveal everything are removed, wherever they occur.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netframe.llm import near_copies
 from netframe.llm import text_arrays as arrays
 from netframe.operators.iterate import Rounds
 
@@ -98,19 +100,8 @@ def _values(column: pa.Array) -> Iterator[np.ndarray]:
         yield arrays.span_hashes(np.frombuffer(b"".join(raw), np.uint8), ends[:-1], ends[1:]).view(np.int64)
 
 
-def _value_rows(column: pa.Array) -> pa.Array:
-    """Protected values of each text, and the smallest hash of its terms as a mark that near copies share."""
-    marks = []
-    for texts in arrays.chunks(column):
-        terms = _terms(texts)
-        mark = np.full(len(texts.bounds) - 1, (1 << 64) - 1, dtype=np.uint64)
-        first = np.flatnonzero(np.diff(terms.text, prepend=-1))
-        if len(first):
-            mark[terms.text[first]] = np.minimum.reduceat(arrays.mix(terms.hash), first)
-        marks.append(mark.view(np.int64))
-    return pa.StructArray.from_arrays(
-        [pa.array(np.concatenate([np.zeros(0, np.int64), *marks])),
-         pa.array(list(_values(column)), pa.list_(pa.int64()))], ["mark", "values"])
+def _value_lists(column: pa.Array) -> pa.Array:
+    return pa.array(list(_values(column)), pa.list_(pa.int64()))
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
@@ -128,17 +119,41 @@ def _held(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1 > 0
 
 
-def _independent(rows: DataFrame, keys: list[str], support: int) -> DataFrame:
-    """Keys seen in enough documents that are not merely copies of each other."""
-    seen = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.countDistinct("mark").alias("marks"))
-    return seen.filter((F.col("marks") >= support) & (2 * F.col("marks") > F.col("n"))).drop("marks")
+def _among(hashes: DataFrame) -> Column:
+    """Whether a ``row`` may be one of the given; never false for one that is."""
+    table = _bitmap(hashes.select(F.col("row").alias("hash")))
+    return F.arrow_udf(lambda column: pa.array(_held(table, column.to_numpy())), "boolean")("row")
+
+
+def _copies(rows: DataFrame, repeats: DataFrame, tables: Rounds) -> tuple[DataFrame, int]:
+    """The group of each row that has near copies or is repeated, ``row, group``, and the number of groups of all rows."""
+    if not repeats.isEmpty():
+        rows = (rows.join(repeats, "row", "left_anti")
+                .unionAll(rows.join(repeats, "row", "left_semi").dropDuplicates(["row"])))
+    groups = tables.cut(near_copies.near_copies(rows, "row").select("row", F.col("component_id").alias("group"), "kept"))
+    others = groups.filter(~F.col("kept")).select("row", "group")
+    copies = (others.unionAll(others.select(F.col("group").alias("row"), "group").distinct())
+              .unionAll(groups.join(repeats, "row").select("row", "group")).distinct())
+    return tables.cut(copies), groups.filter("kept").count()
+
+
+def _documents(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """How many documents have each key; those of one ``group`` count once, those without a group singly."""
+    parts = rows.groupBy(*keys, "group").agg(F.count(F.lit(1)).alias("rows"))
+    return parts.groupBy(*keys).agg(F.sum(F.when(F.col("group").isNull(), F.col("rows")).otherwise(1)).alias(name))
 
 
 def _revealing(rows: DataFrame, tables: Rounds, generalise: float, remove: float, support: int) -> DataFrame | None:
     """Terms that disclose a protected value anywhere: ``hash, kind``; None when no value is frequent enough."""
-    known = tables.cut(rows.select("row", F.arrow_udf(_value_rows, "mark long, values array<long>")("text").alias("v"))
-                       .select("row", "v.*"))
-    values = tables.cut(_independent(known.select("mark", F.explode("values").alias("value")), ["value"], support))
+    found_in = tables.cut(rows.select("row", F.arrow_udf(_value_lists, "array<long>")("text").alias("values")))
+    holders = found_in.filter(F.size("values") > 0)
+    if holders.isEmpty():
+        return None
+    repeats = tables.cut(found_in.groupBy("row").count().filter("count > 1").select("row"))
+    copies, total = _copies(rows, repeats, tables)
+    known = tables.cut(holders.dropDuplicates(["row"]).join(copies, "row", "left"))
+    values = tables.cut(_documents(known.select("group", F.explode("values").alias("value")), ["value"], "n_value")
+                        .filter(F.col("n_value") >= support))
     frequent = _bitmap(values.select(F.col("value").alias("hash")))
     if not frequent.any():
         return None
@@ -156,11 +171,10 @@ def _revealing(rows: DataFrame, tables: Rounds, generalise: float, remove: float
                 pairs.append([{"value": v, "term": w} for v in own.tolist() for w in words])
         return pa.array(pairs, pa.list_(pa.struct([("value", pa.int64()), ("term", pa.int64())])))
 
-    together = (rows.join(known.filter(F.size("values") > 0).select("row", "mark"), "row")
-                .select("mark", F.explode(F.arrow_udf(beside, "array<struct<value:long,term:long>>")("text")).alias("p"))
-                .select("mark", "p.*"))
-    together = tables.cut(_independent(together, ["value", "term"], support)
-                          .join(values.select("value", F.col("n").alias("n_value")), "value"))
+    together = (rows.filter(_among(known)).join(known.select("row", "group"), "row")
+                .select("group", F.explode(F.arrow_udf(beside, "array<struct<value:long,term:long>>")("text")).alias("p"))
+                .select("group", "p.*"))
+    together = tables.cut(_documents(together, ["value", "term"], "n").filter(F.col("n") >= support).join(values, "value"))
     possible = _bitmap(together.select(F.col("term").alias("hash")))
 
     def present(column: pa.Array) -> pa.Array:
@@ -172,10 +186,14 @@ def _revealing(rows: DataFrame, tables: Rounds, generalise: float, remove: float
             lists += [np.unique(terms.hash[a:b]).view(np.int64) for a, b in zip(ends, ends[1:])]
         return pa.array(lists, pa.list_(pa.int64()))
 
-    counts = (rows.select(F.explode(F.arrow_udf(present, "array<long>")("text")).alias("term"))
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    total = F.lit(known.count())
-    information = F.log(total / F.col("n_value"))
+    # Only rows that may have a group are looked up; the terms of all others are counted where they are read.
+    terms = F.arrow_udf(present, "array<long>")("text")
+    marked = rows.withColumn("grouped", _among(copies))
+    single = marked.filter(~F.col("grouped")).select(F.lit(None).cast("long").alias("group"), F.explode(terms).alias("term"))
+    looked_up = (marked.filter("grouped").select("row", terms.alias("terms")).join(copies, "row", "left")
+                 .select("group", F.explode("terms").alias("term")))
+    counts = _documents(single.unionAll(looked_up), ["term"], "n_term")
+    information = F.log(F.lit(total) / F.col("n_value"))
     told = F.log(F.col("n") * total / (F.col("n_value") * F.col("n_term"))) / information
     return (together.join(counts, "term").filter(information > 0).groupBy(F.col("term").alias("hash"))
             .agg(F.max(told).alias("told")).filter(F.col("told") >= generalise)
@@ -211,8 +229,8 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", gen
     A span has ``start``, ``kind`` (a position in ``KINDS``) and ``end``, in code
     points. A term reveals a value when their mutual information is at least
     ``generalise`` (kind ``clue``) or ``remove`` (kind ``term``) of the value's own
-    information, and they occur together in at least ``support`` documents that are
-    not near copies of each other. Terms inside a pattern match are not listed again.
+    information, and they occur together in at least ``support`` documents, where a
+    group of near copies (see :mod:`near_copies`) counts once. Terms inside a pattern match are not listed again.
     Null and empty texts have no spans.
     """
     tables = Rounds(docs.sparkSession, 1, "disclosure")

@@ -143,3 +143,23 @@ def test_terms_that_reveal_an_address_are_hidden(spark, odd):
     assert all(clean[i] == dict(rows)[i] for i in range(8, 400))
     assert disclosure.personal_spans(odd).count() == odd.count()
     assert disclosure.personal_spans(odd.limit(0)).count() == 0
+
+
+def test_revealing_terms_are_found_in_common_words_and_among_copies(spark):
+    """Made-up texts of few different words; some addresses occur in many of them, some mostly or only in copies."""
+    draw = random.Random(3)
+    words = [f"common{i}" for i in range(40)]
+
+    def page(end="mail"):
+        return " ".join([*draw.sample(words, 30), end])
+
+    copied, template = page("Quixby q.b@example.org"), [*page().split(), *page().split()]
+    texts = [page() for _ in range(400)] + [page("Zorblax max.zorn@example.org") for _ in range(60)]
+    texts += [copied] * 20 + [page("Quixby q.b@example.org") for _ in range(3)]
+    texts += [" ".join([f"edit{i}", *template, "Plimsy p.l@example.org"]) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = docs.unionAll(spark.createDataFrame([(900, page("Vandry v.a@example.org"))] * 5, docs.schema))
+    clean = " ".join(r.t for r in disclosure.personal_spans(docs).select(
+        disclosure.sanitised(F.col("text"), F.col("_spans")).alias("t")).collect())
+    assert [name in clean for name in ("Zorblax", "Quixby", "Plimsy", "Vandry")] == [False, False, True, True]
+    assert "@" not in clean and all(word in clean for word in words)
