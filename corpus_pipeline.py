@@ -44,8 +44,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 4096."""
-    return best_fit.pack(docs, queries.tokenizer_file("word_bpe_49k.json"))
+    """Pack the documents' tokens into sequences of 4096; ``best_fit.sequences`` joins the pieces."""
+    return best_fit.pack(docs, queries.tokenizer_file("word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [
