@@ -29,9 +29,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    copies = near_copies.near_copies(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the row with the smallest ``doc_id`` of every group of near copies; rows may share a ``doc_id``."""
+    tables = Rounds(spark, 1, "one-of-each")
+    rows = tables.cut(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_copies.near_copies(rows, "_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+             .select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

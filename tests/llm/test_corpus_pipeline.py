@@ -14,3 +14,12 @@ def test_packed_sequences_hold_the_tokens(spark):
     texts = docs.select("text").toArrow()["text"].combine_chunks()
     want = sorted(int(i) for ids in tokenizer.ids(texts) for i in [*ids, 1])
     assert sorted(i for r in best_fit.sequences(packed).collect() for i in r.ids) == want
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    one, two, three = ("the first of three texts here", "a second text on another matter", "something else that stands alone")
+    rows = [(5, one), (5, one), (2, two), (7, two), (7, three), (None, two), (1, one)]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], SCHEMA)
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, one), (2, two), (7, three)]
