@@ -16,7 +16,10 @@ from netframe.operators.iterate import Rounds
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text in a language: null texts and those without a letter."""
-    model = language_parsing.fit(samples.labelled_texts(docs, docs, "doc_id", "lang", 400))
+    labels = docs.filter(F.col("lang") != language_parsing.UNKNOWN)
+    model = language_parsing.fit(samples.labelled_texts(docs, labels, "doc_id", "lang", 400))
+    if not model.languages:
+        return docs.filter(language_parsing.has_letter(docs["text"]))
     answer = language_parsing.identify(docs["text"], model)
     return docs.filter(answer.getField("lang_pred") != language_parsing.UNKNOWN)
 

@@ -144,6 +144,14 @@ def phrases(parsers: Parsers, texts: arrays.Texts, segment: int = 512) -> np.nda
     return np.stack([np.bincount(owner, row, minlength=len(pieces)) for row in count], axis=1)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether each text has a letter of any script; false for null."""
+    def run(column: pa.Array) -> pa.Array:
+        return pa.array([bool(t and _LETTER.search(t)) for t in column.to_pylist()], pa.bool_())
+
+    return F.arrow_udf(run, "boolean")(text)
+
+
 def identify(text: Column, parsers: Parsers) -> Column:
     """Struct ``lang_pred string, score double`` for each whole text.
 

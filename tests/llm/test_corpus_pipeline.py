@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up tables."""
 
+import pytest
+
 import corpus_pipeline
 from netframe.llm import best_fit, queries
 from netframe.llm.word_tokens import word_tokenizer
@@ -23,3 +25,10 @@ def test_near_copies_are_dropped_by_row(spark):
     kept = corpus_pipeline.one_of_each(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, one), (2, two), (7, three)]
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_stay_when_no_language_is_labelled(spark, label):
+    rows = [(1, "some words", label), (2, "漢字", label), (3, "12 _ 3!", label), (4, "", label), (5, None, label)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
