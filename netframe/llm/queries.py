@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netframe.llm import (
-    best_fit, byte_pairs, disclosure, language_parsing, line_labels, near_copies, reply_trees, samples,
-    subword_classifier, token_counts, vector_caps,
+    best_fit, byte_pairs, disclosure, hard_negatives, language_parsing, line_labels, near_copies, reply_trees, samples,
+    subword_classifier, token_counts, url_terms, vector_caps, word_runs,
 )
 
 
@@ -99,3 +99,36 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind, name in enumerate(disclosure.KINDS[:4])]
     return marked.select("doc_id", *counts, F.sha2(disclosure.written("_base").cast("binary"), 256).alias("base_sha256"),
                          disclosure.written("_spans").alias("spans"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """How many stretches of words repeat periodically in each document, the one with most repeats, and checksums.
+
+    ``runs_sha256`` covers the start, length and period of every stretch, and
+    ``collapsed_sha256`` the text with each stretch cut to its first period.
+    """
+    found = docs.select("doc_id", word_runs.word_runs(F.col("text")).alias("r")).select("doc_id", "r.*")
+    best = F.reduce(F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))), F.get("runs", F.lit(0)),
+                    lambda a, b: F.when(a["length"] * b["period"] >= b["length"] * a["period"], a).otherwise(b))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]),
+                                                                F.lit("\n"))), "")
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+                         F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+                         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "best.*", F.floor(F.expr("1000 * best.length div best.period")).alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
+
+
+#: Hosts with the beginnings of paths that are blocked (False) or allowed (True), subdomains included.
+SITE_RULES = {"net/": False, "example.net/en/": True, "example.com/de/": False, "org/fr/": True}
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by the site rules and else by the words in it."""
+    return (_table(spark, data_dir, "pages").select("page_id", url_terms.judge(F.col("url"), SITE_RULES).alias("v"))
+            .select("page_id", "v.*"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector, for training an embedding model with contrastive loss."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
