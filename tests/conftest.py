@@ -12,9 +12,7 @@ def spark():
     session = build_session("local[8]", "netframe-tests", conf)
     if session.sparkContext.getCheckpointDir() is None and not session.conf.get(
             "spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="netframe-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="netframe-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
