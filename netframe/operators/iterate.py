@@ -15,6 +15,7 @@ and planning time explodes after a few dozen rounds.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from netframe.session import checkpoint_root, work_dir
 
@@ -38,6 +39,7 @@ class Rounds:
         self.done = 0
         self._base: str | None = None
         self._cuts = 0
+        self._parts: dict[str, list] = {}
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Write ``df`` below the shared checkpoint folder and read it back."""
@@ -46,7 +48,29 @@ class Rounds:
         self._cuts += 1
         path = f"{self._base}/t{self._cuts:05d}"
         df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def add(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next part of the table ``name`` of this run and return that part alone.
+
+        A result that grows by some rows each round is written once this way, and
+        read as a whole with :meth:`table`."""
+        if self._base is None:
+            self._base = work_dir(self.spark, self.what)
+        parts = self._parts.setdefault(name, [])
+        path = f"{self._base}/{name}/part={len(parts):05d}"
+        df.write.mode("errorifexists").parquet(path)
+        parts.append((path, df.schema))
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def table(self, name: str, last: int | None = None) -> DataFrame | None:
+        """All parts of a table, or its ``last`` ones, with the number of each part in ``part``; None without parts."""
+        parts = self._parts.get(name, [])[-last if last else 0:]
+        if not parts:
+            return None
+        schema = StructType([*parts[0][1], StructField("part", IntegerType())])
+        return (self.spark.read.schema(schema).option("basePath", f"{self._base}/{name}")
+                .parquet(*[path for path, _ in parts]))
 
     def stationary(self, edges: DataFrame) -> DataFrame:
         """Edges reused by every round, written once.

@@ -230,3 +230,106 @@ def least_cost_paths(edges, source):
                 best[w] = cand
                 heapq.heappush(heap, (cand[0], cand[1], w))
     return best
+
+
+def louvain(edges):
+    """Communities of a weighted undirected graph by the sequential Louvain method: vertex to community."""
+    names = sorted({v for e in edges for v in e})
+    adj = [defaultdict(float) for _ in names]
+    at = {v: i for i, v in enumerate(names)}
+    for (a, b), w in edges.items():
+        adj[at[a]][at[b]] += w
+        adj[at[b]][at[a]] += w
+    total, member = 2 * sum(edges.values()), list(range(len(names)))
+    inner = [0.0] * len(names)
+    while True:
+        volume = [sum(row.values()) + own for row, own in zip(adj, inner)]
+        label, weight, moved, ever = list(range(len(adj))), list(volume), True, False
+        while moved:
+            moved = False
+            for v, row in enumerate(adj):
+                links = defaultdict(float)
+                for u, w in row.items():
+                    links[label[u]] += w
+                old = label[v]
+                weight[old] -= volume[v]
+                gains = {c: w - volume[v] * weight[c] / total for c, w in links.items()}
+                stay = links.get(old, 0.0) - volume[v] * weight[old] / total
+                best = max(gains, key=gains.get, default=old)
+                label[v] = best if gains.get(best, stay) > stay + 1e-9 else old
+                weight[label[v]] += volume[v]
+                moved |= label[v] != old
+            ever |= moved
+        if not ever:
+            return dict(zip(names, member))
+        number = {c: i for i, c in enumerate(sorted(set(label)))}
+        member = [number[label[m]] for m in member]
+        smaller, held = [defaultdict(float) for _ in number], [0.0] * len(number)
+        for v, row in enumerate(adj):
+            held[number[label[v]]] += inner[v]
+            for u, w in row.items():
+                if label[u] == label[v]:
+                    held[number[label[v]]] += w
+                else:
+                    smaller[number[label[v]]][number[label[u]]] += w
+        adj, inner = smaller, held
+
+
+def modularity(edges, label):
+    total, inside, volume = sum(edges.values()), 0, defaultdict(float)
+    for (a, b), w in edges.items():
+        inside += w * (label[a] == label[b])
+        volume[label[a]] += w
+        volume[label[b]] += w
+    return inside / total - sum((v / (2 * total)) ** 2 for v in volume.values())
+
+
+def parts_without(nb, start, vertex=None, tie=None):
+    """Sizes of what is left of start's component without a vertex or a tie."""
+    left, sizes = set(bfs(nb, start)) - {vertex}, []
+    while left:
+        queue, seen = [next(iter(left))], set()
+        while queue:
+            v = queue.pop()
+            if v not in seen:
+                seen.add(v)
+                queue += [u for u in nb[v] if u != vertex and {u, v} != tie]
+        left -= seen
+        sizes.append(len(seen))
+    return sizes
+
+
+def weak_points(nb):
+    """Every vertex and tie removed in turn."""
+    rows = []
+    for v in nb:
+        sizes = parts_without(nb, v, vertex=v)
+        if len(sizes) > 1:
+            rows.append(("account", v, v, len(sizes), sum(sizes) - max(sizes)))
+        for u in nb[v]:
+            if v < u and len(sizes := parts_without(nb, v, tie={u, v})) > 1:
+                rows.append(("tie", v, u, len(sizes), min(sizes)))
+    return sorted(rows)
+
+
+def dense_circles(nb):
+    """Truss numbers by peeling one tie at a time, and circles by searching each level."""
+    ties = {(a, b) for a in nb for b in nb[a] if a < b}
+    support = {e: len(nb[e[0]] & nb[e[1]]) for e in ties}
+    left = {v: set(n) for v, n in nb.items()}
+    truss, k = {}, 2
+    alive = set(ties)
+    while alive:
+        weak = [e for e in alive if len(left[e[0]] & left[e[1]]) < k - 1]
+        if not weak:
+            k += 1
+        for a, b in weak:
+            truss[a, b] = k
+            alive.discard((a, b))
+            left[a].discard(b)
+            left[b].discard(a)
+    rows = []
+    for (a, b), k in truss.items():
+        circle = {v: {u for u in nb[v] if truss[min(u, v), max(u, v)] >= k} for v in nb}
+        rows.append((a, b, support[a, b], k, min(bfs(circle, a))))
+    return sorted(rows)
