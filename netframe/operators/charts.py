@@ -8,11 +8,13 @@ client without moving the raw rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from netframe.operators.iterate import Rounds
 from netframe.operators.tables import attach_totals, exact_quantiles, join_keys
 from netframe.functions.time import ntz, wall_micros
 
@@ -206,3 +208,24 @@ def network_view(edges: DataFrame, scores: DataFrame, k: int, id_col: str = "id"
     s = top.select(F.col(id_col).alias("src"), F.col(score).alias("src_score"))
     d = top.select(F.col(id_col).alias("dst"), F.col(score).alias("dst_score"))
     return edges.join(s, "src").join(d, "dst")
+
+
+def map_tiles(df: DataFrame, lat: str | Column, lon: str | Column, deepest: int = 12) -> DataFrame:
+    """Points per Web Mercator tile at every zoom level: ``zoom, x, y, n``.
+
+    The points are counted once, at the deepest level; every level above sums the four
+    tiles below each of its own, so all levels add up to the same total. Tiles are
+    numbered from the north-west corner. Points beyond 85 degrees north or south, from 180 degrees
+    east on, or without a position are left out.
+    """
+    rounds = Rounds(df.sparkSession, deepest + 1, "map-tiles")
+    lat, lon = _col(lat), _col(lon)
+    across = (lon + 180) / 360
+    down = (1 - F.asinh(F.tan(F.radians(lat))) / math.pi) / 2
+    inside = lat.between(-85, 85) & (lon >= -180) & (lon < 180)
+    tiles = df.filter(inside).select(*[F.floor(part * (1 << deepest)).cast("int").alias(name)
+                                       for part, name in ((across, "x"), (down, "y"))], F.lit(1).alias("n"))
+    for zoom in range(deepest, -1, -1):
+        tiles = rounds.add("tiles", tiles.groupBy("x", "y").agg(F.sum("n").alias("n"))).select(
+            F.shiftright("x", 1).alias("x"), F.shiftright("y", 1).alias("y"), "n")
+    return rounds.table("tiles").select((deepest - F.col("part")).alias("zoom"), "x", "y", "n")

@@ -329,8 +329,13 @@ def reach(g: Graph, sources: DataFrame, max_hops: int | None = None,
 
 
 # G10 ------------------------------------------------------------------------
-def shortest_paths(g: Graph, sources: DataFrame, cost: str = "weight", max_iter: int = 10_000) -> DataFrame:
-    """Least total cost from each source: ``source, id, distance, hops``.
+def shortest_paths(g: Graph, sources: DataFrame, cost: str = "weight", max_iter: int = 10_000,
+                   nearest: bool = False) -> DataFrame:
+    """Least total cost from each source: ``source, id, distance, hops, via``.
+
+    ``via`` is the vertex before ``id`` on such a path, null for a source;
+    :func:`traced_paths` reads whole paths from it. With ``nearest``, one search starts from
+    all sources at once and finds the cheapest way from any of them; ``source`` is then 0.
 
     Bellman-Ford relaxation from the vertices improved in the previous round,
     ordered by (distance, hops). Decimal costs are summed with 30 decimal places
@@ -346,26 +351,28 @@ def shortest_paths(g: Graph, sources: DataFrame, cost: str = "weight", max_iter:
         raise ValueError("shortest_paths needs non-negative costs")
     rounds = Rounds(spark, max_iter, "shortest_paths")
     adj = rounds.cut(adj)
-    best = rounds.cut(sources.select(F.col("id").alias("source"), "id").distinct()
-                      .withColumn("distance", F.lit(0).cast(kind)).withColumn("hops", F.lit(0)))
+    best = rounds.cut(sources.select((F.lit(0) if nearest else F.col("id")).alias("source"), "id").distinct()
+                      .withColumn("distance", F.lit(0).cast(kind)).withColumn("hops", F.lit(0))
+                      .withColumn("via", F.lit(None).cast(sources.schema["id"].dataType)))
     frontier = best
     while True:
         rounds.step()
         cand = (frontier.select("source", F.col("id").alias("src"), "distance", "hops")
                 .join(adj, "src")
-                .select("source", F.col("dst").alias("id"),
+                .select("source", F.col("dst").alias("id"), F.col("src").alias("via"),
                         (F.col("distance") + F.col("cost")).cast(kind).alias("distance"),
                         (F.col("hops") + 1).alias("hops")))
         w = Window.partitionBy("source", "id")
         cand = (cand.withColumn("_md", F.min("distance").over(w))
                 .filter(F.col("distance") <= F.col("_md") + eps)
-                .groupBy("source", "id").agg(F.min("_md").alias("distance"), F.min("hops").alias("hops")))
+                .groupBy("source", "id").agg(F.min("_md").alias("distance"), F.min(F.struct("hops", "via")).alias("_last"))
+                .select("source", "id", "distance", "_last.*"))
         old = best.select("source", "id", F.col("distance").alias("od"), F.col("hops").alias("oh"))
         better = cand.join(old, ["source", "id"], "left").filter(
             F.col("od").isNull() | (F.col("distance") < F.col("od") - eps)
             | ((F.col("distance") <= F.col("od") + eps) & (F.col("hops") < F.col("oh"))))
         better = better.select("source", "id", F.least("distance", F.coalesce("od", "distance"))
-                               .alias("distance"), "hops")
+                               .alias("distance"), "hops", "via")
         frontier = rounds.cut(better)
         if frontier.limit(1).count() == 0:
             return best
@@ -373,6 +380,24 @@ def shortest_paths(g: Graph, sources: DataFrame, cost: str = "weight", max_iter:
                           .unionByName(frontier))
 
 
+def traced_paths(tree: DataFrame, max_iter: int = 64) -> DataFrame:
+    """The path to every vertex of search trees: ``source, id, path``, both ends included.
+
+    ``tree`` has ``source, id, via`` as :func:`shortest_paths` returns them. Each round, every
+    vertex puts the stretch that its predecessor knows before its own, which doubles the
+    length of all stretches; a path of n vertices takes about log2(n) rounds.
+    """
+    rounds = Rounds(tree.sparkSession, max_iter, "traced_paths")
+    known = rounds.cut(tree.select("source", "id", F.col("via").alias("up"), F.array("id").alias("path")))
+    while not known.filter(F.col("up").isNotNull()).isEmpty():
+        rounds.step()
+        above = known.select("source", F.col("id").alias("up"), F.col("up").alias("next"), F.col("path").alias("before"))
+        known = rounds.cut(known.join(above, ["source", "up"], "left").select(
+            "source", "id", F.col("next").alias("up"),
+            F.when(F.col("before").isNull(), F.col("path")).otherwise(F.concat("before", "path")).alias("path")))
+    return known.select("source", "id", "path")
+
+
 def nearest_other(g: Graph, targets: DataFrame, max_iter: int = 10_000) -> DataFrame:
     """The shortest directed path from each target to another target: ``id, path``.
 
@@ -910,7 +935,7 @@ def projection(df: DataFrame, group: str, item: str, min_weight: int = 1,
 
 __all__ = [
     "Graph", "from_edges", "projection", "subgraph", "degrees", "summary", "assortativity",
-    "components", "strong_components", "reach", "shortest_paths", "pagerank", "eigenvector",
+    "components", "strong_components", "reach", "shortest_paths", "traced_paths", "pagerank", "eigenvector",
     "closeness", "betweenness", "triangles", "clustering", "core_numbers", "k_core",
     "communities", "modularity", "similarity", "spanning_forest", "tree_levels", "dag_levels",
     "component_profile", "removal_impact", "neighbour_counts",

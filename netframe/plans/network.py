@@ -251,14 +251,19 @@ FROM b GROUP BY id
 """
 
 
-def tie_strength_paths(spark: SparkSession, data_dir: str, sources=PAYROLL_ACCOUNTS) -> DataFrame:
-    """Least-cost paths from payroll payers; a pair with n transfers costs 1/n, summed as exact decimals."""
+def tie_strength_paths(spark: SparkSession, data_dir: str, sources=PAYROLL_ACCOUNTS, paths: bool = False) -> DataFrame:
+    """Least-cost paths from payroll payers; a pair with n transfers costs 1/n, summed as exact decimals.
+
+    With ``paths``, each row also lists the accounts of such a path."""
     g = transfer_graph(spark, data_dir, with_accounts=False)
     cost = (F.lit(1).cast("decimal(31,30)") / F.col("weight").cast("decimal(20,0)")).cast("decimal(37,30)")
     g = gr.Graph(g.vertices, g.edges.withColumn("weight", cost), True)
-    p = gr.shortest_paths(g, _ids(spark, sources))
-    return p.filter(F.col("source") != F.col("id")).select(
-        "source", F.col("id").alias("account_id"), F.col("distance").cast("double"), F.col("hops").cast("int"))
+    found = gr.shortest_paths(g, _ids(spark, sources))
+    columns = ["source", F.col("id").alias("account_id"), F.col("distance").cast("double"), F.col("hops").cast("int")]
+    if paths:
+        found = found.join(gr.traced_paths(found), ["source", "id"])
+        columns.append("path")
+    return found.filter(F.col("source") != F.col("id")).select(*columns)
 
 
 def fraud_link_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -320,3 +320,17 @@ SELECT currency, quoted_at::DATE AS day, arg_min(usd_per_unit, quoted_at) AS ope
        min(usd_per_unit) AS low, arg_max(usd_per_unit, quoted_at) AS "close", count(*) AS n_quotes
 FROM quotes GROUP BY 1, 2
 """
+
+
+def transfer_map_tiles(spark: SparkSession, data_dir: str, deepest: int = 12) -> DataFrame:
+    """Transfers per map tile at every zoom level, from the whole world down to a town."""
+    return ch.map_tiles(current(spark, data_dir, ["geo"]), "geo.lat", "geo.lon", deepest)
+
+
+TRANSFER_MAP_TILES_SQL = f"""
+WITH {CURRENT_SQL},
+p AS (SELECT (geo.lon + 180) / 360 AS x, (1 - asinh(tan(radians(geo.lat))) / pi()) / 2 AS y FROM cur
+      WHERE geo.lat BETWEEN -85 AND 85 AND geo.lon >= -180 AND geo.lon < 180)
+SELECT z.zoom::INT AS zoom, floor(x * 2 ** z.zoom)::INT AS x, floor(y * 2 ** z.zoom)::INT AS y, count(*)::BIGINT AS n
+FROM p, range(13) z(zoom) GROUP BY ALL
+"""

@@ -17,7 +17,7 @@ from netframe.functions.text import lower_trim, upper_trim
 
 PAYMENT_TABLES = (
     "institutions", "fx_rates", "accounts", "transfers", "account_updates",
-    "case_reviews", "feed_messages",
+    "case_reviews", "feed_messages", "instant_payments",
 )
 
 # Account ids of the platform's own accounts: one exchange, three payroll
@@ -80,6 +80,25 @@ def transfer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("weight")))
 
 
+def settled_payments(spark: SparkSession, data_dir: str, columns: bool = False) -> DataFrame:
+    """Settled payments of both rails: ``src, dst, paid_at``.
+
+    Transfers count with their latest version, instant payments once each. With
+    ``columns``, also ``name`` (``T`` or ``I`` and the payment's number), ``currency`` and ``amount``.
+    """
+    more = ["currency", "amount"] if columns else []
+    t = settled(current_transfers(load(spark, data_dir, "transfers"),
+                                  ["src_account_id", "dst_account_id", "status", "created_at", *more]))
+    i = load(spark, data_dir, "instant_payments").dropDuplicates(["payment_id"])
+    both = [(t, "T", "transfer_id", "created_at", upper_trim("currency") if columns else None),
+            (i, "I", "payment_id", "settled_at", F.lit("USD"))]
+    rails = [df.select(F.col("src_account_id").alias("src"), F.col("dst_account_id").alias("dst"), F.col(at).alias("paid_at"),
+                       *([F.concat(F.lit(letter), F.col(key).cast("string")).alias("name"), currency.alias("currency"),
+                          F.col("amount").cast("decimal(18,2)").alias("amount")] if columns else []))
+             for df, letter, key, at, currency in both]
+    return rails[0].unionAll(rails[1])
+
+
 def account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "accounts").select(F.col("account_id").alias("id"))
 
