@@ -204,6 +204,11 @@ def byte_characters() -> dict[str, int]:
 
 @lru_cache(maxsize=4)
 def from_json(text: bytes) -> BytePairs:
+    """The same as :func:`json_vocabulary`, kept for later calls."""
+    return json_vocabulary(text)
+
+
+def json_vocabulary(text: bytes) -> BytePairs:
     """Vocabulary and listed merges of a byte-level tokenizer file, with its mark for word ends if it has one."""
     model, byte = json.loads(text)["model"], byte_characters()
     ids, mark = model["vocab"], model.get("end_of_word_suffix") or ""

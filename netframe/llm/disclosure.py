@@ -12,6 +12,7 @@ and terms that reveal everything are removed, wherever they occur.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netframe.llm import near_copies
+from netframe.llm import key_filter, near_copies
 from netframe.llm import text_arrays as arrays
 from netframe.operators.iterate import Rounds
 
 KINDS = ("email", "ip", "card", "phone", "term", "clue")
 EMAIL, IP, CARD, PHONE, TERM, CLUE = range(6)
+_NAMES = ("start", "kind", "end")
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -35,7 +37,6 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _BETWEEN = np.ones(256, dtype=bool)
 _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
-_MAP_BITS = 22
 
 
 def luhn(digits: str) -> bool:
@@ -76,16 +77,6 @@ def _texts(column: pa.Array) -> Iterator[str]:
         yield value.as_py() or ""
 
 
-def found(text: Column) -> Column:
-    """Pattern matches of each text, sorted by start and kind; none for null."""
-    def run(column: pa.Array) -> pa.Array:
-        names = ("start", "kind", "end")
-        return pa.array([[dict(zip(names, s)) for s in sorted(pattern_spans(t))] for t in _texts(column)],
-                        pa.list_(pa.struct([(n, pa.int32()) for n in names])))
-
-    return F.arrow_udf(run, SPANS)(text)
-
-
 def _terms(texts: arrays.Texts) -> arrays.Words:
     """Runs of letters and digits, A-Z in lower case."""
     return arrays.words(arrays.lowered(texts), _BETWEEN)
@@ -104,27 +95,6 @@ def _value_lists(column: pa.Array) -> pa.Array:
     return pa.array(list(_values(column)), pa.list_(pa.int64()))
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """A set of 64-bit hashes as a bit map of fixed size: it may hold more than the set, never less."""
-    slot = F.pmod(F.col("hash"), F.lit(1 << _MAP_BITS))
-    words = (hashes.select(F.shiftright(slot, 5).alias("word"), F.expr("1L << int(pmod(hash, 32))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).collect())
-    table = np.zeros(1 << (_MAP_BITS - 5), dtype="<u4")
-    table[[w["word"] for w in words]] = [w["bits"] for w in words]
-    return table
-
-
-def _held(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes.astype(np.int64) & ((1 << _MAP_BITS) - 1)
-    return (table[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1 > 0
-
-
-def _among(hashes: DataFrame) -> Column:
-    """Whether a ``row`` may be one of the given; never false for one that is."""
-    table = _bitmap(hashes.select(F.col("row").alias("hash")))
-    return F.arrow_udf(lambda column: pa.array(_held(table, column.to_numpy())), "boolean")("row")
-
-
 def _copies(rows: DataFrame, repeats: DataFrame, tables: Rounds) -> tuple[DataFrame, int]:
     """The group of each row that has near copies or is repeated, ``row, group``, and the number of groups of all rows."""
     if not repeats.isEmpty():
@@ -154,7 +124,7 @@ def _revealing(rows: DataFrame, tables: Rounds, generalise: float, remove: float
     known = tables.cut(holders.dropDuplicates(["row"]).join(copies, "row", "left"))
     values = tables.cut(_documents(known.select("group", F.explode("values").alias("value")), ["value"], "n_value")
                         .filter(F.col("n_value") >= support))
-    frequent = _bitmap(values.select(F.col("value").alias("hash")))
+    frequent = key_filter.key_map(values, "value")
     if not frequent.any():
         return None
 
@@ -166,29 +136,29 @@ def _revealing(rows: DataFrame, tables: Rounds, generalise: float, remove: float
             ends = np.searchsorted(terms.text, np.arange(len(texts.bounds)))
             for i in range(len(texts.bounds) - 1):
                 own = values[texts.first + i]
-                own = own[_held(frequent, own)]
+                own = own[frequent.holds(own)]
                 words = np.unique(terms.hash[ends[i]:ends[i + 1]]).view(np.int64).tolist() if len(own) else []
                 pairs.append([{"value": v, "term": w} for v in own.tolist() for w in words])
         return pa.array(pairs, pa.list_(pa.struct([("value", pa.int64()), ("term", pa.int64())])))
 
-    together = (rows.filter(_among(known)).join(known.select("row", "group"), "row")
+    together = (rows.filter(key_filter.among(known, "row", F.col("row"))).join(known.select("row", "group"), "row")
                 .select("group", F.explode(F.arrow_udf(beside, "array<struct<value:long,term:long>>")("text")).alias("p"))
                 .select("group", "p.*"))
     together = tables.cut(_documents(together, ["value", "term"], "n").filter(F.col("n") >= support).join(values, "value"))
-    possible = _bitmap(together.select(F.col("term").alias("hash")))
+    possible = key_filter.key_map(together.select("term").distinct(), "term")
 
     def present(column: pa.Array) -> pa.Array:
         lists = []
         for texts in arrays.chunks(column):
             terms = _terms(texts)
-            terms = arrays.Words(*(x[_held(possible, terms.hash)] for x in terms))
+            terms = arrays.Words(*(x[possible.holds(terms.hash)] for x in terms))
             ends = np.searchsorted(terms.text, np.arange(len(texts.bounds)))
             lists += [np.unique(terms.hash[a:b]).view(np.int64) for a, b in zip(ends, ends[1:])]
         return pa.array(lists, pa.list_(pa.int64()))
 
     # Only rows that may have a group are looked up; the terms of all others are counted where they are read.
     terms = F.arrow_udf(present, "array<long>")("text")
-    marked = rows.withColumn("grouped", _among(copies))
+    marked = rows.withColumn("grouped", key_filter.among(copies, "row", F.col("row")))
     single = marked.filter(~F.col("grouped")).select(F.lit(None).cast("long").alias("group"), F.explode(terms).alias("term"))
     looked_up = (marked.filter("grouped").select("row", terms.alias("terms")).join(copies, "row", "left")
                  .select("group", F.explode("terms").alias("term")))
@@ -202,14 +172,14 @@ def _revealing(rows: DataFrame, tables: Rounds, generalise: float, remove: float
 
 def _places(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Where the given terms occur: ``row, spans``."""
-    wanted = _bitmap(terms.select("hash"))
+    wanted = key_filter.key_map(terms, "hash")
 
     def occurrences(column: pa.Array) -> pa.Array:
         lists = []
         for texts in arrays.chunks(column):
             chars = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
             spots = _terms(texts)
-            spots = arrays.Words(*(x[_held(wanted, spots.hash)] for x in spots))
+            spots = arrays.Words(*(x[wanted.holds(spots.hash)] for x in spots))
             base = chars[texts.bounds[spots.text]]
             rows = np.stack([spots.hash.view(np.int64), chars[spots.start] - base, chars[spots.end] - base], axis=1)
             ends = np.searchsorted(spots.text, np.arange(len(texts.bounds)))
@@ -222,6 +192,19 @@ def _places(rows: DataFrame, terms: DataFrame) -> DataFrame:
             .agg(F.collect_set(F.struct("start", "kind", "end")).alias("terms")))
 
 
+def _located(docs: DataFrame, key: str, text: str, generalise: float, remove: float, support: int) -> DataFrame:
+    """The rows as a struct ``doc``, and the revealing ``terms`` in each text, null for none."""
+    tables = Rounds(docs.sparkSession, 1, "disclosure")
+    row = F.xxhash64(F.col(key), F.col(text))
+    rows = docs.select(row.alias("row"), F.col(text).alias("text"))
+    terms = _revealing(rows, tables, generalise, remove, support)
+    whole = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), row.alias("row"))
+    if terms is None:
+        return whole.withColumn("terms", F.lit(None).cast(SPANS))
+    places = tables.cut(_places(rows, tables.cut(terms)))
+    return whole.join(places, "row", "left")
+
+
 def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", generalise: float = 0.9,
                    remove: float = 0.999, support: int = 3) -> DataFrame:
     """All columns of ``docs`` and the spans to protect: ``_base`` from patterns, ``_spans`` with revealing terms.
@@ -231,35 +214,52 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", gen
     ``generalise`` (kind ``clue``) or ``remove`` (kind ``term``) of the value's own
     information, and they occur together in at least ``support`` documents, where a
     group of near copies (see :mod:`near_copies`) counts once. Terms inside a pattern match are not listed again.
-    Null and empty texts have no spans.
+    Null and empty texts have no spans. Columns of these two names in ``docs`` are replaced.
     """
-    tables = Rounds(docs.sparkSession, 1, "disclosure")
-    row = F.xxhash64(F.col(key), F.col(text))
-    rows = docs.select(row.alias("row"), F.col(text).alias("text"))
-    terms = _revealing(rows, tables, generalise, remove, support)
-    marked = docs.withColumn("_base", found(F.col(text)))
-    if terms is None:
-        return marked.withColumn("_spans", F.col("_base"))
-    places = tables.cut(_places(rows, tables.cut(terms)))
-    joined = marked.withColumn("_row", row).join(places.select(F.col("row").alias("_row"), F.col("terms").alias("_terms")),
-                                                 "_row", "left")
-    return joined.withColumn("_spans", _combined(F.col("_base"), F.col("_terms"))).drop("_row", "_terms")
+    def run(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        rows = [_spans(value, terms) for value, terms in zip(_texts(texts), lists)]
+        kind = pa.list_(pa.struct([(n, pa.int32()) for n in _NAMES]))
+        return pa.StructArray.from_arrays([pa.array([[dict(zip(_NAMES, s)) for s in r[i]] for r in rows], kind) for i in (0, 1)],
+                                          ["_base", "_spans"])
 
+    located = _located(docs, key, text, generalise, remove, support)
+    spans = F.arrow_udf(run, f"_base {SPANS}, _spans {SPANS}")(F.col("doc").getField(text), F.col("terms"))
+    return located.select("doc", spans.alias("s")).select(
+        *[F.col("doc").getField(c).alias(c) for c in docs.columns if c not in ("_base", "_spans")], "s.*")
 
-def _combined(base: Column, terms: Column) -> Column:
-    """Pattern matches and the terms outside them, sorted by start and kind."""
-    def run(matches: pa.Array, lists: pa.Array) -> pa.Array:
-        rows = []
-        for held, more in zip(matches, lists):
-            spans = held.as_py()
-            if more.is_valid:
-                spans = spans + [t for t in more.as_py()
-                                 if not any(t["start"] < b["end"] and b["start"] < t["end"] for b in spans)]
-                spans.sort(key=lambda t: (t["start"], t["kind"]))
-            rows.append(spans)
-        return pa.array(rows, matches.type)
 
-    return F.arrow_udf(run, SPANS)(base, terms)
+def without_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", generalise: float = 0.9,
+                          remove: float = 0.999, support: int = 3) -> DataFrame:
+    """The same rows with each span that :func:`personal_spans` lists replaced inside the text.
+
+    Values become their kind, clues a general word, and revealing terms nothing.
+    """
+    def run(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.array([None if value is None else replaced(value, _spans(value, terms)[1])
+                         for value, terms in zip((t.as_py() for t in texts), lists)], pa.string())
+
+    located = _located(docs, key, text, generalise, remove, support)
+    clean = F.arrow_udf(run, "string")(F.col("doc").getField(text), F.col("terms"))
+    return located.select("doc", clean.alias("clean")).select(
+        *[F.col("clean").alias(c) if c == text else F.col("doc").getField(c).alias(c) for c in docs.columns])
+
+
+def _spans(text: str, terms: pa.Scalar) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Pattern matches, and the same with the terms outside them, each as start, kind and end, sorted."""
+    base = sorted(pattern_spans(text))
+    if not terms.is_valid:
+        return base, base
+    # Matches of different kinds may overlap; the furthest end so far tells whether a later place is free.
+    starts, ends, furthest = [s[0] for s in base], [], 0
+    for span in base:
+        furthest = max(furthest, span[2])
+        ends.append(furthest)
+    free = []
+    for term in terms.as_py():
+        before = bisect_left(starts, term["end"])
+        if not before or ends[before - 1] <= term["start"]:
+            free.append((term["start"], term["kind"], term["end"]))
+    return base, sorted(base + free)
 
 
 def written(spans: str) -> Column:
@@ -268,23 +268,12 @@ def written(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def sanitised(text: Column, spans: Column) -> Column:
+def replaced(text: str, spans: list[tuple[int, int, int]]) -> str:
     """The text with each span replaced: values by their kind, clues by a general word, revealing terms by nothing."""
-    def run(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        result = []
-        for value, spans in zip(texts, lists):
-            value = value.as_py()
-            if value is None or not spans.is_valid or not len(spans):
-                result.append(value)
-                continue
-            parts, free = [], 0
-            for span in spans.as_py():
-                start, kind, end = span["start"], span["kind"], span["end"]
-                if start >= free:
-                    general = "[number]" if value[start:end].isdigit() else "[word]"
-                    parts += [value[free:start], "" if kind == TERM else general if kind == CLUE else f"[{KINDS[kind]}]"]
-                free = max(free, end)
-            result.append("".join(parts) + value[free:])
-        return pa.array(result, pa.string())
-
-    return F.arrow_udf(run, "string")(text, spans)
+    parts, free = [], 0
+    for start, kind, end in spans:
+        if start >= free:
+            general = "[number]" if text[start:end].isdigit() else "[word]"
+            parts += [text[free:start], "" if kind == TERM else general if kind == CLUE else f"[{KINDS[kind]}]"]
+        free = max(free, end)
+    return "".join(parts) + text[free:]

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from netframe.llm import text_arrays as arrays
 
 UNKNOWN = "und"
 _PAD, _GAP, _OTHER = 0, 1, 2
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 class Parsers(NamedTuple):
@@ -75,15 +76,16 @@ def suffix_automaton(symbols: bytes) -> list[dict[int, int]]:
     return following
 
 
-def fit(examples: list[tuple[str, str]], symbols_per_language: int = 24_000, per_text: int = 800) -> Parsers:
-    """Build one automaton per language from the middle parts of its labelled texts."""
+def fit(examples: list[tuple[str, str]]) -> Parsers:
+    """Build one automaton per language from all its labelled texts.
+
+    The table takes some 400 bytes for each byte of text, so the number of examples bounds it.
+    """
     parts: dict[str, list[bytes]] = {}
     for text, language in examples:
-        clean = _lower_letters(text)
-        middle = max(0, (len(clean) - per_text) // 2)
-        parts.setdefault(language, []).append(clean[middle:middle + per_text])
+        parts.setdefault(language, []).append(_lower_letters(text))
     languages = sorted(parts)
-    corpus = [b" ".join(parts[x])[:symbols_per_language] for x in languages]
+    corpus = [b" ".join(parts[x]) for x in languages]
     used = sorted(set(b"".join(corpus)) - {32})
     symbol_of = np.full(256, _OTHER, dtype=np.int32)
     symbol_of[:128] = _GAP
@@ -115,8 +117,10 @@ def fit(examples: list[tuple[str, str]], symbols_per_language: int = 24_000, per
 def phrases(parsers: Parsers, texts: arrays.Texts, segment: int = 512) -> np.ndarray:
     """Number of phrases of each text in each language.
 
-    Texts are parsed in segments of ``segment`` symbols side by side, so a phrase
-    also ends where a segment ends.
+    Texts are cut into segments that are parsed side by side, each as if a phrase began
+    with it. Then every segment is parsed again from where the one before it really ended,
+    until it comes to a state of its first parse; from there on both are the same. So the
+    counts are those of parsing each text as a whole.
     """
     symbols = parsers.symbol_of[texts.data]
     gap = symbols == _GAP
@@ -131,17 +135,41 @@ def phrases(parsers: Parsers, texts: arrays.Texts, segment: int = 512) -> np.nda
     start = bounds[owner] + nth * segment
     size = np.minimum(bounds[owner + 1] - start, segment)
     order = np.argsort(-size, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    before = np.where(nth > 0, place[np.arange(len(order)) - 1], -1)[order]
     owner, start, size = owner[order], start[order], size[order]
-    languages = len(parsers.languages)
-    state = np.repeat(parsers.roots[:, None], len(owner), axis=1)
-    count = np.ones((languages, len(owner)), dtype=np.int32)
+    languages, n = len(parsers.languages), len(owner)
+    state = np.repeat(parsers.roots[:, None], n, axis=1)
+    count = np.zeros((languages, n), dtype=np.int32)
+    steps = int(size[0]) if n else 0
+    trace = np.zeros((steps, languages, n), dtype=np.int32)
     active = np.searchsorted(-size, -np.arange(1, segment + 1), side="right")
-    for step in range(int(size[0]) if len(size) else 0):
-        n = active[step]
-        entry = parsers.table[state[:, :n] + symbols[start[:n] + step]]
-        count[:, :n] += entry & 1
-        state[:, :n] = entry >> 1
-    return np.stack([np.bincount(owner, row, minlength=len(pieces)) for row in count], axis=1)
+    for step in range(steps):
+        k = active[step]
+        entry = parsers.table[state[:, :k] + symbols[start[:k] + step]]
+        trace[step, :, :k] = entry
+        count[:, :k] += entry & 1
+        state[:, :k] = entry >> 1
+    begun = np.repeat(parsers.roots[:, None], n, axis=1)
+    while n:
+        real = np.where(before >= 0, state[:, before], parsers.roots[:, None])
+        language, row = np.nonzero(real != begun)
+        if not len(row):
+            break
+        begun = real
+        at, step = real[language, row], 0
+        while len(row):
+            entry = parsers.table[at + symbols[start[row] + step]]
+            old = trace[step, language, row]
+            trace[step, language, row] = entry
+            np.add.at(count, (language, row), (entry & 1) - (old & 1))
+            at, step = entry >> 1, step + 1
+            ended = (size[row] == step) & (at != old >> 1)
+            state[language[ended], row[ended]] = at[ended]
+            open_ = (at != old >> 1) & ~ended
+            language, row, at = language[open_], row[open_], at[open_]
+    return 1 + np.stack([np.bincount(owner, row, minlength=len(pieces)) for row in count], axis=1)
 
 
 def has_letter(text: Column) -> Column:
@@ -160,8 +188,9 @@ def identify(text: Column, parsers: Parsers) -> Column:
     texts and texts without a letter are ``und`` with score 0.
     """
     def predict(column: pa.Array) -> pa.Array:
+        arrays.worker_model(("languages", *parsers.languages), lambda: None)
         names, scores = [], []
-        for chunk in arrays.chunks(column, 1 << 20):
+        for chunk in arrays.chunks(column, (1 << 21) // max(len(parsers.languages), 4)):
             lower = pa.array([t.lower() if t else "" for t in
                               column.slice(chunk.first, len(chunk.bounds) - 1).to_pylist()], pa.string())
             for texts in arrays.chunks(lower, 1 << 30):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netframe.llm import blocks
+from netframe.llm import blocks, key_filter
 from netframe.llm import text_arrays as arrays
 from netframe.operators.graph import connected_labels
 from netframe.operators.iterate import Rounds
@@ -180,9 +180,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
     meetings = blocks.cells(bands, ["band"], "id", block).select("id", "cell", "part", "within")
     likely = blocks.compared(meetings.join(sets.select("id", "n", "registers"), "id"), _likely(percent / 100),
                              "src long, dst long")
-    families = connected_labels(likely)
+    families = tables.cut(connected_labels(likely))
     members = tables.cut(blocks.cells(families, ["component"], "id", block // 2).select("id", "cell", "part", "within"))
-    links = blocks.compared(members.join(ids, "id"), _exact(shingle_words, percent), "src long, dst long")
+    wanted = key_filter.among(families.select(F.xxhash64("id").alias("hash")), "hash", F.xxhash64("id"))
+    links = blocks.compared(members.join(ids.filter(wanted), "id"), _exact(shingle_words, percent), "src long, dst long")
     labels = connected_labels(links)
     first = sets.select("one", "two", F.col("id").alias("first"))
     grouped = (sketches.join(first.join(labels, F.col("first") == F.col("id"), "left")

@@ -83,7 +83,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizers: str |
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
-def document_languages(spark: SparkSession, data_dir: str, examples: int = 400) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str, examples: int = 32) -> DataFrame:
     """Language of every document, learned from at most ``examples`` labelled ones outside the held-out quarter."""
     docs, fold = _table(spark, data_dir, "documents"), samples.crc_remainder(F.col("doc_id"), 4)
     labelled = samples.labelled_texts(docs, docs.filter(fold != 2), "doc_id", "lang", examples)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,26 +11,23 @@ def crc_remainder(key: Column, divisor: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % divisor
 
 
-def labelled_texts(texts: DataFrame, labels: DataFrame, key: str, label: str, max_rows: int,
-                   max_chars: int = 200_000) -> list[tuple[str, object]]:
-    """At most ``max_rows`` (text, label) pairs, chosen by a hash of the key for each label.
+def labelled_texts(texts: DataFrame, labels: DataFrame, key: str, label: str, max_rows: int) -> list[tuple[str, object]]:
+    """At most ``max_rows`` (text, label) pairs, as many for each label, chosen by a hash of the key.
 
-    The keys are chosen from the label table alone, so the texts are scanned once
-    and only the chosen ones move. Null labels, null texts and texts of more than
-    ``max_chars`` characters are not used for fitting. The same tables always give
-    the same sample, in the same order.
+    The keys are chosen from the label table alone, in one pass for all labels, so the
+    texts are scanned once and only the chosen ones move. Null labels and null texts are
+    not used for fitting. The same tables always give the same sample, in the same order.
     """
-    known = labels.filter(F.col(key).isNotNull() & F.col(label).isNotNull())
-    kinds = [r[0] for r in known.select(label).distinct().orderBy(label).limit(max_rows).collect()]
-    chosen = None
-    for kind in kinds:
-        part = (known.filter(F.col(label) == F.lit(kind)).select(F.col(key).alias("_key"), F.col(label).alias("_label"))
-                .orderBy(F.xxhash64("_key"), "_key").limit(max(1, max_rows // len(kinds))))
-        chosen = part if chosen is None else chosen.unionAll(part)
-    if chosen is None:
+    known = labels.filter(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(label).alias("_label"))
+    kinds = known.select("_label").distinct().count()
+    if not kinds:
         return []
+    order = Window.partitionBy("_label").orderBy(F.xxhash64("_key"), "_key")
+    chosen = (known.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= max(1, max_rows // kinds))
+              .limit(max_rows).drop("_place"))
     text = texts.select(F.col(key).alias("_key"), F.col("text").alias("_text"))
-    rows = (text.filter(F.length("_text") <= max_chars).join(F.broadcast(chosen), "_key")
+    rows = (text.filter(F.col("_text").isNotNull()).join(F.broadcast(chosen), "_key")
             .select("_key", "_text", "_label").distinct().collect())
     rows.sort(key=lambda r: (hash_order(r["_key"]), r["_text"]))
     return [(r["_text"], r["_label"]) for r in rows]

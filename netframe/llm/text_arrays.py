@@ -10,7 +10,7 @@ share a hash with probability around 2**-64, far below any count reported here.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,20 @@ _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
+_model: list = [None, None]
+
+
+def worker_model(key: object, build: Callable[[], object]) -> object:
+    """The large model that this worker process uses, built on first use.
+
+    Workers serve many jobs. Each keeps one model with its caches, so what an earlier
+    job needed doesn't stay in memory beside it."""
+    if _model[0] != key:
+        _model[:] = [None, None]
+        _model[:] = [key, build()]
+    return _model[1]
+
+
 class Texts(NamedTuple):
     """Some consecutive texts of a column: text i is ``data[bounds[i]:bounds[i + 1]]``."""
 
@@ -78,12 +92,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(size: int) -> list[np.ndarray]:
-    if len(_powers[0]) < size:
-        for k, base in enumerate((_BASE, _BASE_INVERSE)):
-            steps = np.full(max(size, CHUNK_BYTES + 1), base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers
+    """Powers of both bases; tables for a text longer than a chunk are not kept."""
+    if len(_powers[0]) >= size:
+        return _powers
+    tables = []
+    for base in (_BASE, _BASE_INVERSE):
+        steps = np.full(max(size, CHUNK_BYTES + 1), base, dtype=np.uint64)
+        steps[0] = 1
+        tables.append(np.multiply.accumulate(steps))
+    if size <= CHUNK_BYTES + 1:
+        _powers[:] = tables
+    return tables
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -10,13 +10,13 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 
-from netframe.llm.byte_pairs import _SPACE, UnitCache, from_json, of_pieces, texts_in_parts
+from netframe.llm.byte_pairs import _SPACE, UnitCache, json_vocabulary, of_pieces, texts_in_parts
+from netframe.llm.text_arrays import worker_model
 
 PATTERN = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 _CONTROL = re.compile("[\x1c-\x1f]")
@@ -27,7 +27,7 @@ class WordTokenizer:
     """Encodes texts as the library does by default: a special token's string is that token."""
 
     def __init__(self, tokenizer: bytes):
-        vocabulary = from_json(tokenizer)
+        vocabulary = json_vocabulary(tokenizer)
         specials = {t["content"]: t["id"] for t in json.loads(tokenizer).get("added_tokens", [])}
         # No unit holds a space, so a leading one marks special tokens.
         self.marked = {f" {text}": number for text, number in specials.items()}
@@ -64,7 +64,6 @@ class WordTokenizer:
             yield from self.cache.per_text(rows)
 
 
-@lru_cache(maxsize=2)
 def word_tokenizer(tokenizer: bytes) -> WordTokenizer:
-    """One tokenizer for each worker process and tokenizer file."""
-    return WordTokenizer(tokenizer)
+    """The tokenizer of this file, kept by the worker process until it needs another model."""
+    return worker_model(("words", tokenizer), lambda: WordTokenizer(tokenizer))

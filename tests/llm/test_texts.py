@@ -3,10 +3,13 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from netframe.llm import disclosure, language_parsing, line_labels, samples, subword_classifier
+from netframe.llm import text_arrays as arrays
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 GOOD = ("The committee met on a grey morning to discuss the harbour works.\n"
@@ -92,6 +95,25 @@ def test_automaton_accepts_exactly_the_substrings():
         assert accepts(part) == (part in text)
 
 
+def test_phrases_of_long_texts_equal_parsing_symbol_by_symbol():
+    """Made-up words; segments are far shorter than the texts."""
+    draw = random.Random(6)
+    examples = [(" ".join("".join(draw.choice(letters) for _ in range(4)) for _ in range(60)), letters) for letters in ("abcd", "cdé")]
+    model = language_parsing.fit(examples)
+    texts = ["".join(draw.choice("abcdé 1") for _ in range(draw.choice([0, 1, 30, 900]))) for _ in range(40)] + [examples[0][0] * 3]
+    chunk, = arrays.chunks(pa.array(texts), 1 << 30)
+    counts = language_parsing.phrases(model, chunk, segment=16)
+    for k, text in enumerate(texts):
+        symbols = model.symbol_of[np.frombuffer(text.encode(), np.uint8)]
+        for language, root in enumerate(model.roots):
+            state, phrases = int(root), 1
+            for i, symbol in enumerate(symbols):
+                if not (i and symbol == symbols[i - 1] == language_parsing._GAP):
+                    entry = int(model.table[state + symbol])
+                    state, phrases = entry >> 1, phrases + (entry & 1)
+            assert counts[k, language] == phrases
+
+
 def test_languages(spark, odd):
     english = "the quick brown fox jumps over the lazy dog and runs through the woods with the others"
     german = "der schnelle braune fuchs springt über den faulen hund und läuft mit den anderen durch den wald"
@@ -137,14 +159,28 @@ def test_terms_that_reveal_an_address_are_hidden(spark, odd):
     words = [f"w{draw.randrange(10 ** 9)}" for _ in range(3000)]
     rows = [(i, " ".join(draw.sample(words, 30)) + (" Zorblax max.zorn@example.org" if i < 8 else " mail")) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    marked = disclosure.personal_spans(docs)
-    clean = {r.doc_id: r.t for r in marked.select("doc_id", disclosure.sanitised(F.col("text"), F.col("_spans")).alias("t")).collect()}
+    clean = {r.doc_id: r.text for r in disclosure.without_personal_data(docs).collect()}
     assert all("Zorblax" not in clean[i] and "max.zorn" not in clean[i] and "[email]" in clean[i] for i in range(8))
     assert all(clean[i] == dict(rows)[i] for i in range(8, 400))
     assert disclosure.personal_spans(odd).count() == odd.count()
     assert disclosure.personal_spans(odd.limit(0)).count() == 0
 
 
+def test_terms_inside_matches_are_not_listed_again():
+    """Made-up spans: terms before, inside, across and after overlapping matches."""
+    text, terms = "x a@b.example +1 234 567 8901 y", [(0, 1), (2, 3), (4, 13), (13, 16), (14, 15), (29, 30)]
+    listed = pa.scalar([{"start": a, "kind": 4, "end": b} for a, b in terms], pa.list_(pa.struct(
+        [("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])))
+    base, spans = disclosure._spans(text, listed)
+    free = [(a, 4, b) for a, b in terms if not any(a < end and start < b for start, _, end in base)]
+    assert len(base) == 2 and spans == sorted(base + free) and free == [(0, 4, 1), (29, 4, 30)]
+
+
+def test_columns_of_any_name_are_kept(spark):
+    docs = spark.createDataFrame([(1, "mail a@b.example", 5, 6)], "doc_id long, text string, row int, terms int")
+    assert [tuple(r) for r in disclosure.without_personal_data(docs).collect()] == [(1, "mail [email]", 5, 6)]
+
+
 def test_revealing_terms_are_found_in_common_words_and_among_copies(spark):
     """Made-up texts of few different words; some addresses occur in many of them, some mostly or only in copies."""
     draw = random.Random(3)
@@ -159,7 +195,6 @@ def test_revealing_terms_are_found_in_common_words_and_among_copies(spark):
     texts += [" ".join([f"edit{i}", *template, "Plimsy p.l@example.org"]) for i in range(20)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     docs = docs.unionAll(spark.createDataFrame([(900, page("Vandry v.a@example.org"))] * 5, docs.schema))
-    clean = " ".join(r.t for r in disclosure.personal_spans(docs).select(
-        disclosure.sanitised(F.col("text"), F.col("_spans")).alias("t")).collect())
+    clean = " ".join(r.text for r in disclosure.without_personal_data(docs).collect())
     assert [name in clean for name in ("Zorblax", "Quixby", "Plimsy", "Vandry")] == [False, False, True, True]
     assert "@" not in clean and all(word in clean for word in words)
