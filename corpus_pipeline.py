@@ -15,13 +15,17 @@ from netframe.operators.iterate import Rounds
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in a language: null texts and those without a letter."""
+    """Drop documents without text in a language, and name the language of those that have no label.
+
+    Null texts and texts without a letter go. Learned from 32 labelled documents."""
     labels = docs.filter(F.col("lang") != language_parsing.UNKNOWN)
-    model = language_parsing.fit(samples.labelled_texts(docs, labels, "doc_id", "lang", 400))
+    model = language_parsing.fit(samples.labelled_texts(docs, labels, "doc_id", "lang", 32))
     if not model.languages:
         return docs.filter(language_parsing.has_letter(docs["text"]))
-    answer = language_parsing.identify(docs["text"], model)
-    return docs.filter(answer.getField("lang_pred") != language_parsing.UNKNOWN)
+    answer = language_parsing.identify(F.col("doc.text"), model).getField("lang_pred")
+    found = docs.select(F.struct("*").alias("doc")).select("doc", answer.alias("found")).filter(F.col("found") != language_parsing.UNKNOWN)
+    known = F.when(F.col("doc.lang") != language_parsing.UNKNOWN, F.col("doc.lang")).otherwise(F.col("found"))
+    return found.select(*[(known if c == "lang" else F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,21 +38,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the row with the smallest ``doc_id`` of every group of near copies; rows may share a ``doc_id``."""
     tables = Rounds(spark, 1, "one-of-each")
-    rows = tables.cut(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_copies.near_copies(rows, "_row").select("_row", "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
-    first = (groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-             .select("first._row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    rows = tables.cut(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    groups = near_copies.near_copies(rows.select("row", "doc.text"), "row").select("row", "component_id")
+    key = F.col("doc.doc_id").alias("key")
+    order = F.struct(F.col("key").isNull().alias("last"), "key", "row")
+    first = (groups.join(rows.select("row", key), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+             .select("first.row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data, and words that reveal it, inside the texts."""
-    marked = disclosure.personal_spans(docs)
-    clean = marked.withColumn("text", disclosure.sanitised(F.col("text"), F.col("_spans")))
+    clean = disclosure.without_personal_data(docs)
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+    return clean
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
