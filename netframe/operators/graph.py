@@ -237,12 +237,9 @@ def strong_components(g: Graph, max_iter: int = 10_000) -> DataFrame:
     rounds = Rounds(spark, max_iter, "strong_components")
     active = rounds.cut(g.vertices.select("id"))
     edges = rounds.cut(g.edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    done = None
 
     def add(found: DataFrame):
-        nonlocal done
-        found = rounds.cut(found)
-        done = found if done is None else rounds.cut(done.unionByName(found))
+        rounds.add("done", found.select("id", "component"))
 
     while active.limit(1).count() > 0:
         rounds.step()
@@ -294,9 +291,10 @@ def strong_components(g: Graph, max_iter: int = 10_000) -> DataFrame:
         edges = rounds.cut(
             ce.join(reached.select(F.col("id").alias("src")), "src", "left_anti")
             .join(reached.select(F.col("id").alias("dst")), "dst", "left_anti"))
+    done = rounds.table("done")
     if done is None:
         return g.vertices.select("id", F.col("id").alias("component")).limit(0)
-    return done
+    return done.select("id", "component")
 
 
 # G9 -------------------------------------------------------------------------
@@ -310,22 +308,15 @@ def reach(g: Graph, sources: DataFrame, max_hops: int | None = None,
     spark = g.spark
     rounds = Rounds(spark, max_iter, "reach")
     adj = rounds.cut(g.adjacency().select("src", "dst").distinct())
-    frontier = rounds.cut(sources.select(F.col("id").alias("source"), "id").distinct()
-                          .withColumn("hops", F.lit(0)))
-    visited = frontier
+    frontier = rounds.add("visited", sources.select(F.col("id").alias("source"), "id").distinct())
     hop = 0
-    while max_hops is None or hop < max_hops:
+    while not frontier.isEmpty() and (max_hops is None or hop < max_hops):
         rounds.step()
         hop += 1
-        nxt = (frontier.select("source", F.col("id").alias("src")).join(adj, "src")
-               .select("source", F.col("dst").alias("id")).distinct()
-               .join(visited.select("source", "id"), ["source", "id"], "left_anti")
-               .withColumn("hops", F.lit(hop)))
-        frontier = rounds.cut(nxt)
-        if frontier.limit(1).count() == 0:
-            break
-        visited = rounds.cut(visited.unionByName(frontier))
-    return visited
+        frontier = rounds.add("visited", frontier.select("source", F.col("id").alias("src")).join(adj, "src")
+                              .select("source", F.col("dst").alias("id")).distinct()
+                              .join(rounds.table("visited").select("source", "id"), ["source", "id"], "left_anti"))
+    return rounds.table("visited").select("source", "id", F.col("part").alias("hops"))
 
 
 # G10 ------------------------------------------------------------------------
@@ -849,19 +840,17 @@ def tree_levels(spark: SparkSession, nodes: DataFrame, max_iter: int = 100_000)
     known = nodes.select(F.col("id").alias("parent"))
     roots = nodes.join(known, "parent", "left_anti").select("id", F.lit(0).alias("level"),
                                                              F.col("id").alias("root_id"))
-    frontier = rounds.cut(roots)
-    placed = frontier
+    frontier = rounds.add("placed", roots)
     depth = 0
     while True:
         rounds.step()
         depth += 1
         kids = (nodes.join(frontier.select(F.col("id").alias("parent"), "root_id"), "parent")
                 .select("id", F.lit(depth).alias("level"), "root_id"))
-        frontier = rounds.cut(kids)
-        if frontier.limit(1).count() == 0:
+        frontier = rounds.add("placed", kids)
+        if frontier.isEmpty():
             break
-        placed = rounds.cut(placed.unionByName(frontier))
-    out = nodes.select("id").join(placed, "id", "left")
+    out = nodes.select("id").join(rounds.table("placed").drop("part"), "id", "left")
     return out.select("id", F.col("level").cast("int"), "root_id",
                       F.col("level").isNull().alias("in_cycle"))
 
@@ -875,7 +864,6 @@ def dag_levels(g: Graph, max_iter: int = 100_000) -> DataFrame:
     remaining = rounds.cut(g.vertices.select("id"))
     state = g.vertices.select("id", F.lit(0).alias("level"), F.lit(0.0).alias("path_weight"))
     state = rounds.cut(state)
-    result = None
     level = 0
     while remaining.limit(1).count() > 0:
         rounds.step()
@@ -884,8 +872,7 @@ def dag_levels(g: Graph, max_iter: int = 100_000) -> DataFrame:
         peel = rounds.cut(peel.join(state, "id"))
         if peel.limit(1).count() == 0:
             raise ValueError("dag_levels: the graph has a cycle")
-        peel = peel.withColumn("level", F.lit(level))
-        result = peel if result is None else rounds.cut(result.unionByName(peel))
+        peel = rounds.add("levels", peel.withColumn("level", F.lit(level)))
         out = (edges.join(peel.select(F.col("id").alias("src"), "path_weight"), "src")
                .groupBy(F.col("dst").alias("id"))
                .agg(F.max(F.col("path_weight") + F.col("weight")).alias("pw")))
@@ -894,7 +881,8 @@ def dag_levels(g: Graph, max_iter: int = 100_000) -> DataFrame:
         remaining = rounds.cut(remaining.join(peel.select("id"), "id", "left_anti"))
         edges = rounds.cut(edges.join(peel.select(F.col("id").alias("src")), "src", "left_anti"))
         level += 1
-    return result.select("id", "level", "path_weight")
+    found = rounds.table("levels")
+    return (state if found is None else found).select("id", "level", "path_weight")
 
 
 # G22 ------------------------------------------------------------------------
