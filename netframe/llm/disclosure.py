@@ -108,9 +108,24 @@ def _copies(rows: DataFrame, repeats: DataFrame, tables: Rounds) -> tuple[DataFr
 
 
 def _documents(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """How many documents have each key; those of one ``group`` count once, those without a group singly."""
+    """How many documents have each key; those of one ``group`` count once, those without a group singly.
+
+    ``single`` counts only those without a group."""
     parts = rows.groupBy(*keys, "group").agg(F.count(F.lit(1)).alias("rows"))
-    return parts.groupBy(*keys).agg(F.sum(F.when(F.col("group").isNull(), F.col("rows")).otherwise(1)).alias(name))
+    alone = F.when(F.col("group").isNull(), F.col("rows"))
+    return parts.groupBy(*keys).agg(F.sum(F.coalesce(alone, F.lit(1))).alias(name), F.coalesce(F.sum(alone), F.lit(0)).alias("single"))
+
+
+def _not_too_common(pairs: DataFrame, values_each: int, total: int, generalise: float) -> DataFrame:
+    """Pairs ``value, term, n, single, n_value`` without the terms that are surely too frequent to reveal the value.
+
+    A term reaches the threshold only in at most ``n * (total / n_value) ** (1 - generalise)`` documents.
+    A document without a group counts for at most ``values_each`` pairs of a term, so the pairs
+    themselves show in how many documents the term occurs at least.
+    """
+    least = pairs.groupBy("term").agg((F.sum("single") / values_each).alias("least"))
+    most = F.col("n") * F.pow(F.lit(float(total)) / F.col("n_value"), F.lit(1 - generalise))
+    return pairs.join(least, "term").filter(F.col("least") <= most * (1 + 1e-9)).drop("least", "single")
 
 
 def _revealing(rows: DataFrame, tables: Rounds, generalise: float, remove: float, support: int) -> DataFrame | None:
@@ -123,7 +138,7 @@ def _revealing(rows: DataFrame, tables: Rounds, generalise: float, remove: float
     copies, total = _copies(rows, repeats, tables)
     known = tables.cut(holders.dropDuplicates(["row"]).join(copies, "row", "left"))
     values = tables.cut(_documents(known.select("group", F.explode("values").alias("value")), ["value"], "n_value")
-                        .filter(F.col("n_value") >= support))
+                        .filter(F.col("n_value") >= support).drop("single"))
     frequent = key_filter.key_map(values, "value")
     if not frequent.any():
         return None
@@ -141,10 +156,15 @@ def _revealing(rows: DataFrame, tables: Rounds, generalise: float, remove: float
                 pairs.append([{"value": v, "term": w} for v in own.tolist() for w in words])
         return pa.array(pairs, pa.list_(pa.struct([("value", pa.int64()), ("term", pa.int64())])))
 
-    together = (rows.filter(key_filter.among(known, "row", F.col("row"))).join(known.select("row", "group"), "row")
-                .select("group", F.explode(F.arrow_udf(beside, "array<struct<value:long,term:long>>")("text")).alias("p"))
-                .select("group", "p.*"))
+    # Only texts that may have a group are looked up; the others stay where they are read.
+    pairs = F.arrow_udf(beside, "array<struct<value:long,term:long>>")("text")
+    holding = rows.filter(key_filter.among(known, "row", F.col("row"))).withColumn(
+        "grouped", key_filter.among(copies, "row", F.col("row")))
+    together = (holding.filter(~F.col("grouped")).select(F.lit(None).cast("long").alias("group"), F.inline(pairs))
+                .unionAll(holding.filter("grouped").join(known.select("row", "group"), "row").select("group", F.inline(pairs))))
     together = tables.cut(_documents(together, ["value", "term"], "n").filter(F.col("n") >= support).join(values, "value"))
+    values_each = known.agg(F.max(F.size("values"))).first()[0]
+    together = tables.cut(_not_too_common(together, values_each, total, generalise))
     possible = key_filter.key_map(together.select("term").distinct(), "term")
 
     def present(column: pa.Array) -> pa.Array:
@@ -162,7 +182,7 @@ def _revealing(rows: DataFrame, tables: Rounds, generalise: float, remove: float
     single = marked.filter(~F.col("grouped")).select(F.lit(None).cast("long").alias("group"), F.explode(terms).alias("term"))
     looked_up = (marked.filter("grouped").select("row", terms.alias("terms")).join(copies, "row", "left")
                  .select("group", F.explode("terms").alias("term")))
-    counts = _documents(single.unionAll(looked_up), ["term"], "n_term")
+    counts = _documents(single.unionAll(looked_up), ["term"], "n_term").drop("single")
     information = F.log(F.lit(total) / F.col("n_value"))
     told = F.log(F.col("n") * total / (F.col("n_value") * F.col("n_term"))) / information
     return (together.join(counts, "term").filter(information > 0).groupBy(F.col("term").alias("hash"))

@@ -177,6 +177,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
     bands = sets.select("id", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.substring("registers", 2 * BAND * i + 1, 2 * BAND)) for i in range(REGISTERS // BAND)
     ])).alias("band"))
+    # Most bands are held by one document alone; those rows need not be moved again.
+    shared = tables.cut(bands.groupBy("band").count().filter("count > 1").select("band"))
+    bands = bands.filter(key_filter.among(shared, "band", F.col("band")))
     meetings = blocks.cells(bands, ["band"], "id", block).select("id", "cell", "part", "within")
     likely = blocks.compared(meetings.join(sets.select("id", "n", "registers"), "id"), _likely(percent / 100),
                              "src long, dst long")

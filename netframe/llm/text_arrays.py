@@ -10,6 +10,7 @@ share a hash with probability around 2**-64, far below any count reported here.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -30,6 +31,14 @@ _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
 _model: list = [None, None]
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system; reused workers would hold on to their largest batch."""
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
 
 
 def worker_model(key: object, build: Callable[[], object]) -> object:
@@ -77,6 +86,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
         last = min(max(last, first + 1), len(column))
         yield Texts(first, raw[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
         first = last
+    return_memory()
 
 
 def lowered(texts: Texts) -> Texts:

@@ -181,7 +181,7 @@ def test_columns_of_any_name_are_kept(spark):
     assert [tuple(r) for r in disclosure.without_personal_data(docs).collect()] == [(1, "mail [email]", 5, 6)]
 
 
-def test_revealing_terms_are_found_in_common_words_and_among_copies(spark):
+def test_revealing_terms_are_found_in_common_words_and_among_copies(spark, monkeypatch):
     """Made-up texts of few different words; some addresses occur in many of them, some mostly or only in copies."""
     draw = random.Random(3)
     words = [f"common{i}" for i in range(40)]
@@ -198,3 +198,7 @@ def test_revealing_terms_are_found_in_common_words_and_among_copies(spark):
     clean = " ".join(r.text for r in disclosure.without_personal_data(docs).collect())
     assert [name in clean for name in ("Zorblax", "Quixby", "Plimsy", "Vandry")] == [False, False, True, True]
     assert "@" not in clean and all(word in clean for word in words)
+    # Leaving out frequent terms early must not change what is found.
+    found = sorted(map(str, disclosure.personal_spans(docs).select("doc_id", "_spans").collect()))
+    monkeypatch.setattr(disclosure, "_not_too_common", lambda pairs, *_: pairs.drop("single"))
+    assert sorted(map(str, disclosure.personal_spans(docs).select("doc_id", "_spans").collect())) == found
