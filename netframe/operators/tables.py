@@ -325,9 +325,12 @@ def correlate(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 # T13 ------------------------------------------------------------------------
 def pivot(df: DataFrame, index: Sequence[str | Column], column: str | Column,
-          values: Sequence, measure: Column | None = None, fill=0) -> DataFrame:
-    """Long to wide with the listed column values (no extra pass to discover them)."""
-    measure = measure if measure is not None else F.count(F.lit(1))
+          values: Sequence, measure: Column | None = None, fill=None) -> DataFrame:
+    """Long to wide with the listed column values (no extra pass to discover them).
+
+    Missing cells get ``fill``; without it, counts are 0 and other measures null."""
+    if measure is None:
+        measure, fill = F.count(F.lit(1)), 0 if fill is None else fill
     out = df.groupBy(*[_col(i) for i in index]).pivot(column, list(values)).agg(measure)
     if fill is not None:
         out = out.fillna(fill, subset=[str(v) for v in values])

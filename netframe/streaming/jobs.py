@@ -51,7 +51,7 @@ def run_dedupe_transfers(spark: SparkSession, source_dir: str, out_dir: str) ->
 
     run_to_end(table_stream(spark, source_dir, "transfers", TRANSFER_SCHEMA), batch_fn,
                f"{out_dir}/_checkpoint")
-    return out.all().select(*TRANSFER_COLUMNS)
+    return out.rows(TRANSFER_SCHEMA).select(*TRANSFER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -153,7 +153,8 @@ def run_hourly_channel_volume(spark: SparkSession, source_dir: str, out_dir: str
 
     run_to_end(table_stream(spark, source_dir, "transfers", TRANSFER_SCHEMA), batch_fn,
                f"{out_dir}/_checkpoint")
-    final = result.current(["window_start", "channel"])
+    final = result.latest(["window_start", "channel"],
+                          "window_start timestamp_ntz, channel string, n_transfers bigint, n_senders bigint")
     return final.filter(F.col("n_transfers") > 0).select(
         "window_start", "channel", F.col("n_transfers").cast("bigint"), F.col("n_senders").cast("bigint"))
 
@@ -180,7 +181,8 @@ def run_account_state(spark: SparkSession, source_dir: str, out_dir: str) -> Dat
 
     run_to_end(table_stream(spark, source_dir, "account_updates", ACCOUNT_UPDATE_SCHEMA), batch_fn,
                f"{out_dir}/_checkpoint")
-    final = state.current(["account_id", "field"])
+    final = state.latest(["account_id", "field"], "account_id bigint, field string, value string, "
+                         "changed_at timestamp_ntz, update_id bigint, n_updates bigint")
     return final.select("account_id", "field", "value", "changed_at", "update_id",
                         F.col("n_updates").cast("bigint"))
 
@@ -207,7 +209,8 @@ def run_sender_sessions(spark: SparkSession, source_dir: str, out_dir: str,
 
     run_to_end(table_stream(spark, source_dir, "transfers", TRANSFER_SCHEMA), batch_fn,
                f"{out_dir}/_checkpoint")
-    allrows = sessions.all()
+    allrows = sessions.rows("src_account_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+                            "n_transfers bigint, batch int")
     newest = allrows.groupBy("src_account_id").agg(F.max("batch").alias("batch"))
     final = allrows.join(newest, ["src_account_id", "batch"], "left_semi")
     return final.select("src_account_id", "session_start", "session_end", F.col("n_transfers").cast("bigint"))
@@ -267,7 +270,8 @@ def run_feed_institution_inflow(spark: SparkSession, source_dir: str, out_dir: s
 
     run_to_end(table_stream(spark, source_dir, "feed_messages", FEED_SCHEMA), batch_fn,
                f"{out_dir}/_checkpoint")
-    final = result.current(["institution_id", "day"])
+    final = result.latest(["institution_id", "day"],
+                          "institution_id bigint, day date, n_transfers bigint, n_senders bigint")
     return final.select("institution_id", "day", F.col("n_transfers").cast("bigint"),
                         F.col("n_senders").cast("bigint"))
 
@@ -301,8 +305,10 @@ def run_ingest_feed(spark: SparkSession, source_dir: str, out_dir: str) -> DataF
 
     run_to_end(table_stream(spark, source_dir, "feed_messages", FEED_SCHEMA), batch_fn,
                f"{out_dir}/_checkpoint")
-    return out.all().select("transfer_id", "src_account_id", "dst_account_id", "amount", "currency",
-                            "created_at", "received_at")
+    written = out.rows("transfer_id bigint, src_account_id bigint, dst_account_id bigint, amount decimal(18,2), "
+                       "currency string, created_at timestamp_ntz, received_at timestamp_ntz")
+    return written.select("transfer_id", "src_account_id", "dst_account_id", "amount", "currency",
+                          "created_at", "received_at")
 
 
 def feed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,16 @@ class BatchLog:
         done = [mark.getPath().getParent().toString() for mark in fs.globStatus(marks) or []]
         return self.spark.read.option("basePath", self.path).parquet(*done) if done else None
 
+    def rows(self, schema: str) -> DataFrame:
+        """Rows of all finished batches; an empty table of this schema when there are none."""
+        df = self.all()
+        return self.spark.createDataFrame([], schema) if df is None else df
+
+    def latest(self, keys: Sequence[str], schema: str) -> DataFrame:
+        """Newest row per key; an empty table of this schema when no batch is finished."""
+        df = self.current(keys)
+        return self.spark.createDataFrame([], schema) if df is None else df
+
     def before(self, batch_id: int) -> DataFrame | None:
         """Rows of the batches committed before ``batch_id`` (partition-pruned)."""
         df = self.all()

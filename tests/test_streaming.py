@@ -82,3 +82,13 @@ def test_ingest_feed_counts_each_tx_once(spark):
     ids = [r.transfer_id for r in rows]
     assert len(ids) == len(set(ids)) > 0
     assert all(r.amount is not None and r.amount > 0 and len(r.currency) == 3 for r in rows)
+
+
+@pytest.mark.parametrize("job, table, key", [
+    (jobs.run_dedupe_transfers, "transfers", "transfer_id"), (jobs.run_hourly_channel_volume, "transfers", "window_start"),
+    (jobs.run_sender_sessions, "transfers", "src_account_id"), (jobs.run_account_state, "account_updates", "account_id"),
+    (jobs.run_ingest_feed, "feed_messages", "transfer_id")])
+def test_tables_without_files_give_empty_results(spark, tmp_path, job, table, key):
+    (tmp_path / "in" / table).mkdir(parents=True)
+    result = job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert key in result.columns and result.count() == 0
