@@ -46,21 +46,30 @@ def reply_chain(turns: DataFrame, tree: str = "conv_id", turn: str = "turn") ->
 
 
 def branches(messages: DataFrame, tables: Rounds) -> DataFrame:
-    """All messages on the way from each leaf to its root: ``tree, leaf, id, up`` (0 at the leaf)."""
+    """All messages on the way from each leaf to its root: ``tree, leaf, id, up`` (0 at the leaf).
+
+    The ancestors 1, 2, 4, ... steps up are found first, one row per message at most. A way
+    can't be longer than its tree has messages; one that is goes round in a circle and raises
+    an error before any way is written out.
+    """
     nodes = messages.select("tree", "id", "parent")
     answered = nodes.select("tree", F.col("parent").alias("id")).distinct()
-    above = nodes.join(nodes.select("tree", F.col("id").alias("parent")), ["tree", "parent"]).select("tree", "id", "parent")
-    ways = nodes.join(answered, ["tree", "id"], "left_anti").select(
-        "tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up"))
-    reach = 1
-    above = tables.cut(above)
-    while above.limit(1).count():
+    largest = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    above = tables.cut(nodes.join(nodes.select("tree", F.col("id").alias("parent")), ["tree", "parent"])
+                       .select("tree", "id", "parent"))
+    ancestors = []
+    while not above.isEmpty():
+        if 1 << len(ancestors) >= largest:
+            raise ValueError("messages answer each other in a circle")
         tables.step()
-        higher = ways.join(above, ["tree", "id"]).select("tree", "leaf", F.col("parent").alias("id"), F.col("up") + reach)
-        ways = tables.cut(ways.unionAll(higher))
+        ancestors.append(above)
         above = tables.cut(above.join(above.select("tree", F.col("id").alias("parent"), F.col("parent").alias("top")),
                                       ["tree", "parent"]).select("tree", "id", F.col("top").alias("parent")))
-        reach *= 2
+    ways = nodes.join(answered, ["tree", "id"], "left_anti").select(
+        "tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up"))
+    for n, above in enumerate(ancestors):
+        higher = ways.join(above, ["tree", "id"]).select("tree", "leaf", F.col("parent").alias("id"), F.col("up") + (1 << n))
+        ways = tables.cut(ways.unionAll(higher))
     return ways
 
 

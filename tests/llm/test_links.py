@@ -102,6 +102,14 @@ def test_reply_trees_choose_and_mark_branches(spark):
     assert reply_trees.conversations(trees.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("circle", [[(1, 1)], [(1, 2), (2, 1)], [(1, 3), (2, 1), (3, 2), (4, 3), (5, 4)]])
+def test_replies_in_a_circle_raise_at_once(spark, circle):
+    rows = [(1, i, parent, "user", "made up") for i, parent in circle] + [(2, 1, None, "user", "fine")]
+    trees = spark.createDataFrame(rows, "tree long, id long, parent long, role string, text string")
+    with pytest.raises(ValueError, match="circle"):
+        reply_trees.conversations(trees)
+
+
 def test_long_chains_keep_every_turn(spark):
     rows = [(c, t, "assistant" if t % 2 else "user", f"turn {t}") for c in (1, 2) for t in range(150)]
     turns = spark.createDataFrame(rows + [(1, None, "user", None)], "conv_id long, turn int, role string, text string")
