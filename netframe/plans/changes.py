@@ -135,3 +135,65 @@ k AS (SELECT account_id, changed_at AS valid_from,
       FROM v WHERE rn = 1 OR status IS DISTINCT FROM ps OR risk_tier IS DISTINCT FROM pr)
 SELECT *, valid_to IS NULL AS is_current FROM k
 """
+
+
+def account_bitemporal_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """What was on record about an account for any past moment, as known at any other moment.
+
+    ``valid_from`` and ``valid_to`` say for which time a value applies, ``known_from`` and
+    ``known_to`` during which time the log said so. For one moment of each kind at most one row
+    per account and field applies. The table is written as a new version below ``target``.
+
+    An update ends at the next later change that is known. Each time an earlier one becomes
+    known, the end moves forward and a new row begins. Only updates whose next change was
+    recorded after a later one have more than one end to look for.
+    """
+    field = ["account_id", "field"]
+    u = load(spark, data_dir, "account_updates").select(
+        "update_id", *field, "changed_at", "recorded_at", F.col("new_value").alias("value")).distinct()
+    greater = (Window.partitionBy(*field, "changed_at").orderBy(F.desc("update_id"))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    u = u.withColumn("hidden_at", F.min("recorded_at").over(greater))
+    changes = u.groupBy(*field, "changed_at").agg(F.min("recorded_at").alias("known_at"))
+    back = Window.partitionBy(*field).orderBy(F.desc("changed_at"))
+    follow = changes.select(
+        *field, "changed_at", F.lag("changed_at").over(back).alias("next_at"), F.lag("known_at").over(back).alias("next_known"),
+        F.min("known_at").over(back.rowsBetween(Window.unboundedPreceding, -2)).alias("later_known"))
+    shown = (u.filter(F.col("hidden_at").isNull() | (F.col("hidden_at") > F.col("recorded_at")))
+             .join(follow, [*field, "changed_at"]))
+    ends = changes.select(*field, F.col("changed_at").alias("end_at"), F.col("known_at").alias("end_known"))
+    more = (shown.filter(F.col("later_known") < F.col("next_known")).join(ends, field)
+            .filter((F.col("end_at") > F.col("next_at")) & (F.col("end_known") < F.col("next_known"))))
+    known = F.greatest("recorded_at", "end_known")
+    row = ["update_id", *field, "value", "changed_at", "hidden_at"]
+    steps = (shown.select(*row, F.col("recorded_at").alias("known_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+             .unionAll(shown.filter(F.col("next_at").isNotNull()).select(
+                 *row, F.greatest("recorded_at", "next_known"), "next_at"))
+             .unionAll(more.select(*row, known, "end_at"))
+             .filter(F.col("hidden_at").isNull() | (F.col("known_from") < F.col("hidden_at")))
+             .groupBy(*row, "known_from").agg(F.min("valid_to").alias("valid_to")))
+    order = Window.partitionBy("update_id").orderBy("known_from")
+    before = F.min("valid_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    kept = (steps.withColumns({"before": before, "first": F.row_number().over(order) == 1})
+            .filter(F.col("first") | F.col("before").isNull() | (F.col("valid_to") < F.col("before"))))
+    history = kept.select(
+        "update_id", *field, "value", F.col("changed_at").alias("valid_from"), "valid_to", "known_from",
+        F.coalesce(F.lead("known_from").over(order), "hidden_at").alias("known_to"))
+    return publish_version(history, target or work_dir(spark, "account-bitemporal"))
+
+
+ACCOUNT_BITEMPORAL_HISTORY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM account_updates),
+k AS (SELECT DISTINCT account_id, field, recorded_at AS k FROM u),
+s AS (SELECT u.update_id, u.account_id, u.field, u.new_value, u.changed_at, k.k,
+             min(v.changed_at) FILTER (WHERE v.changed_at > u.changed_at) AS valid_to,
+             bool_or(v.changed_at = u.changed_at AND v.update_id > u.update_id) AS hidden
+      FROM u JOIN k USING (account_id, field) JOIN u v USING (account_id, field)
+      WHERE k.k >= u.recorded_at AND v.recorded_at <= k.k GROUP BY ALL),
+n AS (SELECT *, lead(k) OVER w AS next_k, row_number() OVER w AS i, lag(valid_to) OVER w AS before,
+             lag(hidden) OVER w AS was_hidden FROM s WINDOW w AS (PARTITION BY update_id ORDER BY k)),
+c AS (SELECT * FROM n WHERE i = 1 OR valid_to IS DISTINCT FROM before OR hidden <> was_hidden),
+e AS (SELECT *, lead(k) OVER (PARTITION BY update_id ORDER BY k) AS known_to FROM c)
+SELECT update_id, account_id, field, new_value AS value, changed_at AS valid_from, valid_to, k AS known_from, known_to
+FROM e WHERE NOT hidden
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from netframe.operators import graph as gr
 from netframe.operators.iterate import Rounds
+from netframe.operators.queues import first_in_first_out
 from netframe.sources.payments import load, settled_payments
 
 
@@ -66,3 +67,17 @@ def tainted_funds_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
                     .select(F.col("account_id").alias("id"), F.col("opened_at").alias("start_at")))
     found = earliest_arrival(_between_accounts(settled_payments(spark, data_dir)), under_review)
     return found.select(F.col("id").alias("account_id"), F.col("reached_at").alias("tainted_at"), F.col("via").alias("paid_by"))
+
+
+def fifo_fund_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which received payment paid for each sent one, first in, first out per account and currency.
+
+    Payments are named ``T`` or ``I`` and their number, for transfers and instant payments.
+    Money sent beyond what an account had received has unknown origin and no row. Fees don't count.
+    """
+    paid = settled_payments(spark, data_dir, columns=True).filter(
+        F.col("currency").isNotNull() & (F.col("amount") > 0) & ~F.col("src").eqNullSafe(F.col("dst")))
+    sides = F.array(F.struct(F.col("dst").alias("account_id"), F.lit(False).alias("outgoing")),
+                    F.struct(F.col("src").alias("account_id"), F.lit(True).alias("outgoing")))
+    moves = paid.select("currency", "name", "paid_at", "amount", F.inline(sides)).filter(F.col("account_id").isNotNull())
+    return first_in_first_out(moves, ["account_id", "currency"], "paid_at")

@@ -4,15 +4,15 @@ A :class:`BatchLog` is a Parquet table partitioned by ``batch``: micro-batch
 ``n`` writes (and on a rerun overwrites) only ``batch=n``. Together with the
 stream's checkpoint, which records which batches are committed, a batch that
 is replayed after a failure replaces its own earlier partial output instead
-of adding to it, so restarts neither lose nor repeat rows. Keyed state is
-read back as the row of the newest batch per key.
+of adding to it, so restarts neither lose nor repeat rows. A :class:`KeyedTable`
+holds one current row per key and is updated bucket by bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -73,6 +73,62 @@ class BatchLog:
                 .select(*keys, "_r.*"))
 
 
+class KeyedTable:
+    """Current rows by key, kept in buckets so that a batch reads and writes only those it touches.
+
+    ``bucket`` is an expression over the key columns. Ranges of growing ids suit rows that
+    arrive about in order: a batch then costs as much as the ranges it falls into, however many
+    batches came before. Micro-batch ``n`` writes the whole new content of its buckets below
+    ``rows/batch=n``, and then an index that names the newest batch of every bucket. A replayed
+    batch starts from the index of the batch before it, so it gives the same table again.
+    Contents that were replaced stay until you remove them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket: Column):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.bucket = bucket.cast("string")
+
+    def _list(self, pattern: str) -> list[str]:
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [found.getPath().toString() for found in fs.globStatus(jpath) or []]
+
+    def _index(self, batch_id: int) -> dict[str, int]:
+        """The newest batch of every bucket after ``batch_id``."""
+        if batch_id < 0:
+            return {}
+        rows = self.spark.read.schema("bucket string, written int").parquet(f"{self.path}/index/batch={batch_id}")
+        return {r["bucket"]: r["written"] for r in rows.collect()}
+
+    def _read(self, index: dict[str, int]) -> DataFrame:
+        if not index:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(
+            *[f"{self.path}/rows/batch={batch}/bucket={bucket}" for bucket, batch in sorted(index.items())])
+
+    def near(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """All rows, as they were before this batch, of the buckets that ``rows`` fall into."""
+        touched = {r[0] for r in rows.select(self.bucket).distinct().collect()}
+        return self._read({b: n for b, n in self._index(batch_id - 1).items() if b in touched})
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Write buckets anew; ``rows`` is the whole new content of every bucket it falls into."""
+        target = f"{self.path}/rows/batch={batch_id}"
+        (rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(target))
+        written = [path.rsplit("/bucket=", 1)[1] for path in self._list(f"rows/batch={batch_id}/bucket=*")]
+        index = self._index(batch_id - 1) | dict.fromkeys(written, batch_id)
+        (self.spark.createDataFrame(sorted(index.items()), "bucket string, written int").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/index/batch={batch_id}"))
+
+    def rows(self) -> DataFrame:
+        """The table after the newest finished batch."""
+        done = [int(path.split("/batch=")[1].split("/")[0]) for path in self._list("index/batch=*/_SUCCESS")]
+        return self._read(self._index(max(done, default=-1)))
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
                  max_files: int = 1) -> DataFrame:
     """Read a table folder (or a ``<name>.parquet`` file in ``data_dir``) as a stream.

@@ -12,14 +12,17 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from netframe.streaming import jobs
+from netframe.streaming import jobs, positions
+from netframe.streaming.state import KeyedTable
 from tests.helpers import assert_same_rows, data_dir, duck
 
 CUTS = {
     "transfers": ("ingested_at", ["2025-05-01", "2025-09-01", "2026-01-01", "2026-04-01"]),
     "account_updates": ("recorded_at", ["2025-06-01", "2025-12-01", "2026-03-01"]),
     "feed_messages": ("received_at", ["2025-06-01", "2025-12-01", "2026-03-01"]),
+    "instant_payments": ("settled_at", ["2025-07-01", "2026-02-01"]),
 }
 
 
@@ -40,18 +43,18 @@ def _pieces(name):
     return out
 
 
-def _run_in_two_rounds(name, run):
+def _run_in_two_rounds(names, run):
     root = tempfile.mkdtemp(prefix="netframe-stream-")
-    src = os.path.join(root, "src", name)
-    os.makedirs(src)
-    pieces = _pieces(name)
-    half = len(pieces) // 2
-    for i, piece in enumerate(pieces[:half]):
-        pq.write_table(piece, os.path.join(src, f"part-{i:03d}.parquet"))
-    run(os.path.join(root, "src"), os.path.join(root, "out"))
-    for i, piece in enumerate(pieces[half:], start=half):
-        pq.write_table(piece, os.path.join(src, f"part-{i:03d}.parquet"))
-    run(os.path.join(root, "src"), os.path.join(root, "out"))
+    tables = {name: _pieces(name) for name in names.split()}
+    for name in tables:
+        os.makedirs(os.path.join(root, "src", name))
+    for second in (False, True):
+        for name, pieces in tables.items():
+            half = len(pieces) // 2
+            for i, piece in enumerate(pieces):
+                if (i >= half) == second:
+                    pq.write_table(piece, os.path.join(root, "src", name, f"part-{i:03d}.parquet"))
+        run(os.path.join(root, "src"), os.path.join(root, "out"))
     # a restart with nothing new changes nothing
     return run(os.path.join(root, "src"), os.path.join(root, "out"))
 
@@ -62,6 +65,7 @@ def _run_in_two_rounds(name, run):
     ("hourly", "transfers", jobs.run_hourly_channel_volume, jobs.STREAM_HOURLY_CHANNEL_VOLUME_SQL),
     ("state", "account_updates", jobs.run_account_state, jobs.STREAM_ACCOUNT_STATE_SQL),
     ("sessions", "transfers", jobs.run_sender_sessions, jobs.STREAM_SENDER_SESSIONS_SQL),
+    ("positions", "transfers instant_payments", positions.run_account_positions, positions.STREAM_ACCOUNT_POSITIONS_SQL),
 ])
 def test_stream_matches_batch_result(spark, name, source, run, sql):
     if name == "velocity":
@@ -92,3 +96,26 @@ def test_tables_without_files_give_empty_results(spark, tmp_path, job, table, ke
     (tmp_path / "in" / table).mkdir(parents=True)
     result = job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     assert key in result.columns and result.count() == 0
+
+
+def test_keyed_table_reads_only_touched_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, v long", F.floor(F.col("id") / 100))
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "id long, v long")
+
+    def update(new, batch_id):
+        old = table.near(new, batch_id)
+        read = len(old.inputFiles())
+        table.replace(old.join(new.select("id"), "id", "left_anti").unionByName(new), batch_id)
+        return read
+
+    assert table.rows().count() == 0
+    update(rows(*[(i, 0) for i in range(0, 1000, 50)]), 0)
+    for batch_id in range(1, 5):
+        assert update(rows((900 + batch_id, batch_id)), batch_id) == 1
+    update(rows((0, 7), (904, 8)), 5)
+    update(rows((0, 7), (904, 9)), 5)
+    update(rows(), 6)
+    want = {i: 0 for i in range(0, 1000, 50)} | {900 + i: i for i in range(1, 5)} | {0: 7, 904: 9}
+    assert {r.id: r.v for r in table.rows().collect()} == want and table.rows().count() == len(want)
