@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from netframe.llm.text_arrays import small_batches
 from netframe.llm.word_tokens import word_tokenizer
 from netframe.operators.iterate import Rounds
 
@@ -110,7 +111,7 @@ def pieces(text: Column, tokenizer: bytes, capacity: int, end: int, keep_ids: bo
                 length.append(len(cut))
                 crc.append(zlib.crc32(cut))
                 if keep_ids:
-                    parts.append(cut.astype(np.int32))
+                    parts.append(cut.view(np.int32))
             offsets.append(len(part))
         columns = [pa.array(part, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))]
         names = ["piece", "start", "length", "ids_crc32"]
@@ -136,7 +137,8 @@ def pack(docs: DataFrame, tokenizer: bytes, key: str = "doc_id", text: str = "te
     spark = docs.sparkSession
     cut = docs.select(F.col(key).alias("_key"),
                       F.explode(pieces(F.col(text), tokenizer, capacity, end, keep_ids)).alias("_p"))
-    cut = Rounds(spark, 1, "packing").cut(cut.select("_key", "_p.*"))
+    with small_batches(spark):
+        cut = Rounds(spark, 1, "packing").cut(cut.select("_key", "_p.*"))
     counts = {r[0]: r[1] for r in cut.groupBy("length").count().collect()}
     rows = plan(counts, capacity) or [(0, 0, 0, 0, 1, 0)]
     places = spark.createDataFrame(rows, "_length long, _from long, _to long, _first long, _each long, _offset long")

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 CHUNK_BYTES = 1 << 18
 
@@ -41,6 +42,20 @@ def return_memory() -> None:
         _trim(0)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Jobs started inside hand their workers that many rows at a time, for results as large as the texts.
+
+    The session's own setting is put back afterwards."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def worker_model(key: object, build: Callable[[], object]) -> object:
     """The large model that this worker process uses, built on first use.
 
@@ -193,6 +208,8 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated(value: np.ndarray, owner: np.ndarray, keep: str | bool) -> np.ndarray:
     """Which values occur more than once in their text; keep="first" leaves the first unmarked."""
+    import pandas as pd  # only here: workers that don't need it save its memory
+
     key = value ^ mix(owner.astype(np.uint64) + np.uint64(1))
     return pd.Series(key).duplicated(keep=keep).to_numpy()
 
