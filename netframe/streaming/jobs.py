@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the transfer export, the change log and the feed.
 
 Every job reads its source as a file stream, handles each micro-batch with
-``foreachBatch`` and keeps its state and results in :class:`BatchLog`
+``foreachBatch`` and keeps its state and results in :class:`BatchLog` and :class:`KeyedTable`
 tables, so a stop and restart at any point resumes from the stream
 checkpoint without losing or repeating rows. Each ``run_*`` function takes
 the source folder and an output folder and returns the final result table.
@@ -19,7 +19,7 @@ from netframe.session import work_dir
 from netframe.sources.payments import (
     ACCOUNT_UPDATE_SCHEMA, FEED_SCHEMA, TRANSFER_COLUMNS, TRANSFER_SCHEMA, load,
 )
-from netframe.streaming.state import BatchLog, run_to_end, table_stream
+from netframe.streaming.state import BatchLog, KeyedTable, run_to_end, table_stream
 
 
 
@@ -40,14 +40,29 @@ def _new_keys(rows: DataFrame, seen: DataFrame | None, keys: list[str]) -> DataF
     return rows.join(seen.select(*keys), keys, "left_anti")
 
 
+def _seen_ids(spark: SparkSession, path: str) -> KeyedTable:
+    """Transfers met so far, in ranges of a million ids; a batch reads only the ranges of its own transfers."""
+    return KeyedTable(spark, path, "transfer_id bigint", F.floor(F.col("transfer_id") / (1 << 20)))
+
+
+def _unseen(first: DataFrame, seen: KeyedTable, batch_id: int) -> DataFrame:
+    """The transfers not met before this batch (cached), which are then marked as seen."""
+    known = seen.near(first, batch_id)
+    new = first.join(known, "transfer_id", "left_anti").persist()
+    seen.replace(known.unionAll(new.select("transfer_id")), batch_id)
+    return new
+
+
 # ---------------------------------------------------------------------------
 def run_dedupe_transfers(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Pass each transfer_id downstream once, as its first (earliest) delivery."""
     out = BatchLog(spark, f"{out_dir}/transfers")
+    seen = _seen_ids(spark, f"{out_dir}/seen")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        first = _first_delivery(batch, "transfer_id", ["ingested_at"])
-        out.write(_new_keys(first, out.before(batch_id), ["transfer_id"]), batch_id)
+        new = _unseen(_first_delivery(batch, "transfer_id", ["ingested_at"]), seen, batch_id)
+        out.write(new, batch_id)
+        new.unpersist()
 
     run_to_end(table_stream(spark, source_dir, "transfers", TRANSFER_SCHEMA), batch_fn,
                f"{out_dir}/_checkpoint")
@@ -58,34 +73,27 @@ def run_dedupe_transfers(spark: SparkSession, source_dir: str, out_dir: str) ->
 def run_velocity_alerts(spark: SparkSession, source_dir: str, out_dir: str,
                         threshold: int = 5) -> DataFrame:
     """Senders with at least ``threshold`` distinct transfers in a clock hour."""
-    seen = BatchLog(spark, f"{out_dir}/seen")
-    counts = BatchLog(spark, f"{out_dir}/hourly_counts")
     alerts = BatchLog(spark, f"{out_dir}/alerts")
+    seen = _seen_ids(spark, f"{out_dir}/seen")
+    counts = KeyedTable(spark, f"{out_dir}/hourly_counts", "src_account_id bigint, window_start timestamp_ntz, "
+                        "n_transfers bigint, first_at timestamp_ntz, last_at timestamp_ntz", F.to_date("window_start"))
     keys = ["src_account_id", "window_start"]
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         b = batch.filter(F.col("src_account_id").isNotNull()).select(
             "transfer_id", "src_account_id", "created_at", "ingested_at")
-        new = _new_keys(_first_delivery(b, "transfer_id", ["ingested_at"]), seen.before(batch_id),
-                        ["transfer_id"]).persist()
-        seen.write(new.select("transfer_id"), batch_id)
+        new = _unseen(_first_delivery(b, "transfer_id", ["ingested_at"]), seen, batch_id)
         delta = new.groupBy("src_account_id", _hour("created_at").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("n"), F.min("created_at").alias("f"), F.max("created_at").alias("l"))
-        old = counts.current(keys, batch_id)
-        if old is not None:
-            old = old.join(delta.select(*keys), keys, "left_semi")
-            merged = delta.join(old, keys, "left").select(
-                *keys, (F.col("n") + F.coalesce(old["n_transfers"], F.lit(0))).alias("n_transfers"),
-                F.least(F.col("f"), old["first_at"]).alias("first_at"),
-                F.greatest(F.col("l"), old["last_at"]).alias("last_at"))
-        else:
-            merged = delta.select(*keys, F.col("n").alias("n_transfers"), F.col("f").alias("first_at"),
-                                  F.col("l").alias("last_at"))
-        merged = merged.persist()
-        counts.write(merged, batch_id)
-        alerts.write(merged.filter(F.col("n_transfers") >= threshold), batch_id)
-        merged.unpersist()
-        new.unpersist()
+            F.count(F.lit(1)).alias("n_transfers"), F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at")).persist()
+        merged = counts.near(delta, batch_id).unionAll(delta).groupBy(*keys).agg(
+            F.sum("n_transfers").alias("n_transfers"), F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at")).persist()
+        counts.replace(merged, batch_id)
+        touched = merged.join(delta.select(*keys), keys, "left_semi")
+        alerts.write(touched.filter(F.col("n_transfers") >= threshold), batch_id)
+        for part in (merged, delta, new):
+            part.unpersist()
 
     run_to_end(table_stream(spark, source_dir, "transfers", TRANSFER_SCHEMA), batch_fn,
                f"{out_dir}/_checkpoint")
