@@ -95,7 +95,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, and words that reveal it."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     marked = disclosure.personal_spans(docs).drop("text")
-    counts = [F.size(F.filter("_base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    counts = [F.size(F.filter("_base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{name}")
               for kind, name in enumerate(disclosure.KINDS[:4])]
     return marked.select("doc_id", *counts, F.sha2(disclosure.written("_base").cast("binary"), 256).alias("base_sha256"),
                          disclosure.written("_spans").alias("spans"))

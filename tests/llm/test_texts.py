@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from netframe.llm import disclosure, language_parsing, line_labels, samples, subword_classifier
+from netframe.llm import disclosure, language_parsing, line_labels, queries, samples, subword_classifier
 from netframe.llm import text_arrays as arrays
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -153,6 +153,14 @@ def test_patterns_match_plain_regular_expressions():
         assert sorted(disclosure.pattern_spans(text)) == want
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """Made-up addresses and numbers, with several kinds in one text and in any order."""
+    texts = ["10.0.0.1 a@b.example 10.0.0.2 c@d.example", "4111 1111 1111 1111", "+1 234 567 8901 e@f.example", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, found)) == [(0, 2, 2, 0, 0), (1, 0, 0, 1, 0), (2, 1, 0, 0, 1), (3, 0, 0, 0, 0), (4, 0, 0, 0, 0)]
+
+
 def test_terms_that_reveal_an_address_are_hidden(spark, odd):
     """Made-up texts: the nickname occurs only beside one address, in otherwise different documents."""
     draw = random.Random(2)
