@@ -110,8 +110,9 @@ class KeyedTable:
 
     def near(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """All rows, as they were before this batch, of the buckets that ``rows`` fall into."""
-        touched = {r[0] for r in rows.select(self.bucket).distinct().collect()}
-        return self._read({b: n for b, n in self._index(batch_id - 1).items() if b in touched})
+        index = self._index(batch_id - 1)
+        touched = {r[0] for r in rows.select(self.bucket).distinct().collect()} if index else ()
+        return self._read({b: n for b, n in index.items() if b in touched})
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Write buckets anew; ``rows`` is the whole new content of every bucket it falls into."""
@@ -130,13 +131,17 @@ class KeyedTable:
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
-                 max_files: int = 1) -> DataFrame:
+                 max_files: int | None = None) -> DataFrame:
     """Read a table folder (or a ``<name>.parquet`` file in ``data_dir``) as a stream.
 
     New files dropped into the source are picked up by later triggers; the
-    stream's checkpoint remembers which files were processed.
+    stream's checkpoint remembers which files were processed. All files that wait are
+    one batch: every batch looks up its state, so a backlog cut into many small batches
+    would read that state once for each. ``max_files`` limits a batch.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     for folder in (f"{data_dir.rstrip('/')}/{name}", f"{data_dir.rstrip('/')}/{name}.parquet"):
         if is_folder(spark, folder):
             return reader.parquet(folder)

@@ -98,6 +98,19 @@ def test_tables_without_files_give_empty_results(spark, tmp_path, job, table, ke
     assert key in result.columns and result.count() == 0
 
 
+@pytest.mark.parametrize("run, table, log", [
+    (jobs.run_ingest_feed, "feed_messages", "offsets"),
+])
+def test_a_backlog_of_files_is_one_batch(spark, tmp_path, run, table, log):
+    source = tmp_path / "in" / table
+    source.mkdir(parents=True)
+    rows = pq.read_table(os.path.join(data_dir(), f"{table}.parquet")).slice(0, 60)
+    for i in range(6):
+        pq.write_table(rows.slice(10 * i, 10), source / f"part-{i}.parquet")
+    assert run(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() > 0
+    assert [p.name for p in (tmp_path / "out" / log).glob("**/batch=*")] == ["batch=0"]
+
+
 def test_keyed_table_reads_only_touched_buckets(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id long, v long", F.floor(F.col("id") / 100))
 
