@@ -101,6 +101,7 @@ def test_tables_without_files_give_empty_results(spark, tmp_path, job, table, ke
 @pytest.mark.parametrize("run, table, log", [
     (jobs.run_ingest_feed, "feed_messages", "offsets"),
     (jobs.run_hourly_channel_volume, "transfers", "versions"),
+    (jobs.run_sender_sessions, "transfers", "sessions"),
 ])
 def test_a_backlog_of_files_is_one_batch(spark, tmp_path, run, table, log):
     source = tmp_path / "in" / table
