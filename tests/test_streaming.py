@@ -8,6 +8,7 @@ same result stated in SQL over the whole input.
 
 import os
 import tempfile
+from functools import partial
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -102,6 +103,7 @@ def test_tables_without_files_give_empty_results(spark, tmp_path, job, table, ke
     (jobs.run_ingest_feed, "feed_messages", "offsets"),
     (jobs.run_hourly_channel_volume, "transfers", "versions"),
     (jobs.run_sender_sessions, "transfers", "sessions"),
+    (partial(jobs.run_velocity_alerts, threshold=1), "transfers", "alerts"),
 ])
 def test_a_backlog_of_files_is_one_batch(spark, tmp_path, run, table, log):
     source = tmp_path / "in" / table
