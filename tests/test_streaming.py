@@ -105,6 +105,7 @@ def test_tables_without_files_give_empty_results(spark, tmp_path, job, table, ke
     (jobs.run_sender_sessions, "transfers", "sessions"),
     (partial(jobs.run_velocity_alerts, threshold=1), "transfers", "alerts"),
     (jobs.run_dedupe_transfers, "transfers", "transfers"),
+    (jobs.run_account_state, "account_updates", "state"),
 ])
 def test_a_backlog_of_files_is_one_batch(spark, tmp_path, run, table, log):
     source = tmp_path / "in" / table
