@@ -106,6 +106,8 @@ def test_tables_without_files_give_empty_results(spark, tmp_path, job, table, ke
     (partial(jobs.run_velocity_alerts, threshold=1), "transfers", "alerts"),
     (jobs.run_dedupe_transfers, "transfers", "transfers"),
     (jobs.run_account_state, "account_updates", "state"),
+    (lambda spark, source, out: jobs.run_feed_institution_inflow(spark, source, out, jobs.feed_accounts(spark, data_dir())),
+     "feed_messages", "daily"),
 ])
 def test_a_backlog_of_files_is_one_batch(spark, tmp_path, run, table, log):
     source = tmp_path / "in" / table
