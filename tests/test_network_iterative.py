@@ -57,6 +57,13 @@ def test_eigenvector_centrality(spark, graph):
     assert all(_rel_close(got[v][0], want[v]) for v in vertices)
 
 
+def test_eigenvector_rounds_do_not_grow_with_hubs(spark):
+    """A hub with 400 partners scores 20 times as much as each of them."""
+    star = gr.from_edges(spark.range(1, 401).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst")), directed=False)
+    got = _rows(gr.eigenvector(star, max_iter=40))
+    assert all(_rel_close(got[v][0], 0.5 ** 0.5 if v == 0 else 0.5 ** 0.5 / 20) for v in range(401))
+
+
 def test_strong_components(spark, graph):
     vertices, edges, _ = graph
     want = brute.scc(vertices, edges)
