@@ -3,8 +3,10 @@
 import random
 from itertools import combinations
 from math import isclose, log
+from statistics import stdev
 
 from netframe.operators.graph import unlinked_pairs
+from netframe.plans import learning
 
 
 def test_unlinked_pairs_equal_a_direct_search_and_are_not_shuffled(spark):
@@ -24,3 +26,8 @@ def test_unlinked_pairs_equal_a_direct_search_and_are_not_shuffled(spark):
     assert all(got[p][:4] == want[p][:4] and isclose(got[p][4], want[p][4]) for p in want)
     above = found._jdf.queryExecution().executedPlan().toString().split("inline(")[0]
     assert "Exchange" not in above and "Join" not in above
+
+
+def test_spread_counts_each_row_as_often_as_it_stands_for(spark):
+    rows = spark.createDataFrame([(1.0, 3.0), (4.0, 1.0), (7.5, 2.0)], "x double, pairs double")
+    assert isclose(learning._spread(rows, ["x"], "pairs")["x"], stdev([1.0] * 3 + [4.0] + [7.5] * 2))
