@@ -138,7 +138,8 @@ def pack(docs: DataFrame, tokenizer: bytes, key: str = "doc_id", text: str = "te
     cut = docs.select(F.col(key).alias("_key"),
                       F.explode(pieces(F.col(text), tokenizer, capacity, end, keep_ids)).alias("_p"))
     with small_batches(spark):
-        cut = Rounds(spark, 1, "packing").cut(cut.select("_key", "_p.*"))
+        cut = Rounds(spark, 1, "packing").cut(cut.select("_key", "_p.*").withColumn("_id", F.monotonically_increasing_id()))
+    written, cut = cut, cut.drop("ids")
     counts = {r[0]: r[1] for r in cut.groupBy("length").count().collect()}
     rows = plan(counts, capacity) or [(0, 0, 0, 0, 1, 0)]
     places = spark.createDataFrame(rows, "_length long, _from long, _to long, _first long, _each long, _offset long")
@@ -154,10 +155,14 @@ def pack(docs: DataFrame, tokenizer: bytes, key: str = "doc_id", text: str = "te
     placed = ranked.join(F.broadcast(places), (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_from"))
                          & (F.col("_rank") < F.col("_to")))
     nth = F.col("_rank") - F.col("_from")
-    return placed.select(
+    placed = placed.select(
         F.col("_key").alias(key), "piece", "start", "length", "ids_crc32",
         (F.col("_first") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
-        (F.col("_offset") + nth % F.col("_each") * F.col("length")).alias("offset"), *(["ids"] if keep_ids else []))
+        (F.col("_offset") + nth % F.col("_each") * F.col("length")).alias("offset"), "_id")
+    if keep_ids:
+        # Token ids are as large as the texts. They pass by the places without being ranked or sorted themselves.
+        placed = placed.hint("shuffle_hash").join(written.select("_id", "ids"), "_id")
+    return placed.drop("_id")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

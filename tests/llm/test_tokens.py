@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import re
 import zlib
 
 import pytest
@@ -84,3 +85,9 @@ def test_packed_tokens_are_the_documents(texts):
         assert full[r.sequence_id][r.offset:r.offset + r.length] == ids == r.ids
         assert r.ids_crc32 == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
     assert best_fit.pack(texts.limit(0), tokenizer).count() == 0
+
+
+def test_packing_ranks_documents_without_their_tokens(texts, capsys):
+    best_fit.pack(texts, queries.tokenizer_file("word_bpe_49k.json"), capacity=512, keep_ids=True).explain("formatted")
+    windows = re.findall(r"\) Window\nInput \[\d+\]: \[(.*?)\]", capsys.readouterr().out)
+    assert windows and not any("ids#" in columns for columns in windows)
