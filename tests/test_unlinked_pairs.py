@@ -5,6 +5,10 @@ from itertools import combinations
 from math import isclose, log
 from statistics import stdev
 
+import pytest
+
+from netframe.operators import graph as gr
+from netframe.operators import partners
 from netframe.operators.graph import unlinked_pairs
 from netframe.plans import learning
 
@@ -31,3 +35,24 @@ def test_unlinked_pairs_equal_a_direct_search_and_are_not_shuffled(spark):
 def test_spread_counts_each_row_as_often_as_it_stands_for(spark):
     rows = spark.createDataFrame([(1.0, 3.0), (4.0, 1.0), (7.5, 2.0)], "x double, pairs double")
     assert isclose(learning._spread(rows, ["x"], "pairs")["x"], stdev([1.0] * 3 + [4.0] + [7.5] * 2))
+
+
+@pytest.mark.parametrize("method", ["jaccard", "common"])
+def test_best_partners_are_the_same_with_large_vertices_and_small_blocks(spark, monkeypatch, method):
+    draw = random.Random(5)
+    pairs = {tuple(sorted(draw.sample(range(60), 2))) for _ in range(200)} | {(v, 60) for v in range(0, 60, 2)} | {(1, 60)}
+    nb = {v: {a + b - v for a, b in pairs if v in (a, b)} for v in range(61)}
+    want = []
+    for v, near in nb.items():
+        found = []
+        for c in set(nb) - near - {v}:
+            shared = [m for m in near & nb[c] if len(nb[m]) <= 9]
+            score = len(shared) / len(near | nb[c]) if method == "jaccard" else len(shared)
+            if shared:
+                found.append((-round(score, 9), c, len(shared)))
+        want += [(v, i + 1, c, n, -s) for i, (s, c, n) in enumerate(sorted(found)[:3])]
+    g = gr.from_edges(spark.createDataFrame(sorted(pairs), "src long, dst long"), directed=False)
+    search = partners.leading_partners
+    monkeypatch.setattr(gr, "leading_partners", lambda *a: search(*a, pairs_a_block=40))
+    got = gr.similarity(g, 3, 9, method).collect()
+    assert sorted((r.id, r.place, r.candidate_id, r.shared, round(r.score, 9)) for r in got) == sorted(want)
