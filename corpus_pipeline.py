@@ -23,7 +23,9 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     if not model.languages:
         return docs.filter(language_parsing.has_letter(docs["text"]))
     answer = language_parsing.identify(F.col("doc.text"), model).getField("lang_pred")
-    found = docs.select(F.struct("*").alias("doc")).select("doc", answer.alias("found")).filter(F.col("found") != language_parsing.UNKNOWN)
+    # Exploded, because a filter on a plain column would move below it and parse every text a second time.
+    found = (docs.select(F.struct("*").alias("doc")).select("doc", F.explode(F.array(answer)).alias("found"))
+             .filter(F.col("found") != language_parsing.UNKNOWN))
     known = F.when(F.col("doc.lang") != language_parsing.UNKNOWN, F.col("doc.lang")).otherwise(F.col("found"))
     return found.select(*[(known if c == "lang" else F.col("doc").getField(c)).alias(c) for c in docs.columns])
 

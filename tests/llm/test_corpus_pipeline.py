@@ -45,6 +45,13 @@ def test_language_is_named_where_the_label_is_missing(spark):
     assert {r.doc_id: r.lang for r in kept.collect()} == {1: "en", 2: "de", 3: "en", 4: "de", 6: "en"}
 
 
+def test_language_parses_each_text_once(spark, capsys):
+    """Made-up texts in two languages."""
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de")]
+    corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_all_stages(spark, tmp_path):
     """Made-up documents: one pair of near copies, junk, an address and a text without letters."""
     draw = random.Random(5)
