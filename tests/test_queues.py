@@ -61,3 +61,23 @@ def test_small_shares_and_equal_times(spark):
     for share in (3, 50_000):
         assert Counter(map(tuple, first_in_first_out(table, ["k"], "at", share).collect())) == _queues(moves)
     assert first_in_first_out(table.limit(0), ["k"], "at").count() == 0
+
+
+def test_long_and_short_queues_together(spark):
+    """Made-up moves: one key has most of them, and some lack a key or a time."""
+    draw = random.Random(5)
+    moves = [((0 if draw.random() < 0.6 else draw.randrange(1, 9),), dt.datetime(2025, 1, 1 + draw.randrange(9), draw.randrange(24)),
+              draw.random() < 0.5, f"m{i}", Decimal(draw.choice(["0.01", "1.00", "2.50", "40.00"]))) for i in range(400)]
+    moves += [((9,), dt.datetime(2025, 1, 1), False, "m400", Decimal("5.00")), ((9,), dt.datetime(2025, 1, 2), True, "m401", Decimal("5.00"))]
+    odd = [(None, dt.datetime(2025, 1, 1), False, "no key", Decimal("9.00")), (1, None, False, "no time", Decimal("9.00")),
+           (None, dt.datetime(2025, 1, 2), True, "no key either", Decimal("9.00"))]
+    table = spark.createDataFrame([*((k[0], *rest) for k, *rest in moves), *odd],
+                                  "k int, at timestamp_ntz, outgoing boolean, name string, amount decimal(18,2)")
+    assert Counter(map(tuple, first_in_first_out(table, ["k"], "at", 100).collect())) == _queues(moves)
+
+
+def test_short_queues_are_shuffled_once(spark):
+    table = spark.createDataFrame([(1, dt.datetime(2025, 1, 1), False, "a", Decimal("3.00")), (1, dt.datetime(2025, 1, 2), True, "b", Decimal("2.00"))],
+                                  "k int, at timestamp_ntz, outgoing boolean, name string, amount decimal(18,2)")
+    plan = first_in_first_out(table, ["k"], "at")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
