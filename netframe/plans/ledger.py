@@ -348,45 +348,73 @@ def case_evidence_snapshot(spark: SparkSession, data_dir: str, window_days: int
 
     Every delivery of a transfer is valid from its arrival until the next one
     arrives, so a review sees the version known at that moment and no later
-    correction. Reviews meet transfers by account and time slice.
+    correction. A version therefore counts in all reviews opened within one span
+    of time. Where spans begin and end, sums per account go up and down, and a review
+    reads off how they stand. So no review is paired with the transfers it sees, however
+    many reviews and transfers an account has.
     """
     reviews = load(spark, data_dir, "case_reviews").select("review_id", "account_id", "opened_at", "closed_at",
                                                            "outcome")
-    versions = (load(spark, data_dir, "transfers").groupBy("transfer_id", "ingested_at")
-                .agg(F.first(F.struct("src_account_id", "dst_account_id", "amount", "currency", "status",
-                                      "created_at")).alias("v")))
+    window = F.make_dt_interval(days=F.lit(window_days))
+    versions = load(spark, data_dir, "transfers").select(
+        "transfer_id", "ingested_at", "created_at", "src_account_id", "dst_account_id",
+        (F.col("status") == "completed").alias("completed"), F.when(norm_currency() == "USD", F.col("amount")).alias("usd"))
+    # Of copies that arrived together, all but the last are corrected at once, so their span is empty.
     corrected = F.lead("ingested_at").over(Window.partitionBy("transfer_id").orderBy("ingested_at"))
-    known = (versions.withColumn("corrected_at", corrected).select("ingested_at", "corrected_at", "v.*")
-             .filter((F.col("status") == "completed") & (F.col("src_account_id") != F.col("dst_account_id"))))
-    usd = F.when(norm_currency() == "USD", F.col("amount"))
-    none = F.lit(None).cast("decimal(18,2)")
+    known = (versions.withColumn("corrected_at", corrected)
+             .filter(F.col("completed") & (F.col("src_account_id") != F.col("dst_account_id"))
+                     & F.col("created_at").isNotNull() & F.col("ingested_at").isNotNull())
+             .withColumns({"begin": F.greatest("created_at", "ingested_at"),
+                           "end": F.least(F.col("created_at") + window, F.col("corrected_at"))})
+             .filter(F.col("begin") < F.col("end")))
     legs = F.array(
-        F.struct(F.col("src_account_id").alias("account_id"), F.col("dst_account_id").alias("other"),
-                 F.lit(0).alias("i"), F.lit(1).alias("o"), none.alias("usd_in"), usd.alias("usd_out")),
-        F.struct(F.col("dst_account_id").alias("account_id"), F.col("src_account_id").alias("other"),
-                 F.lit(1).alias("i"), F.lit(0).alias("o"), usd.alias("usd_in"), none.alias("usd_out")))
+        F.struct(F.col("src_account_id").alias("account_id"), F.col("dst_account_id").alias("other"), F.lit(False).alias("incoming")),
+        F.struct(F.col("dst_account_id").alias("account_id"), F.col("src_account_id").alias("other"), F.lit(True).alias("incoming")))
 
     def slice_of(day: Column) -> Column:
         return F.floor(F.datediff(day, F.lit("1970-01-01")) / window_days)
 
-    moves = known.select("ingested_at", "corrected_at", "created_at",
-                         slice_of(F.to_date("created_at")).alias("slice"), F.inline(legs))
-    since = F.col("opened_at") - F.make_dt_interval(days=F.lit(window_days))
-    asked = reviews.select("review_id", "account_id", "opened_at", since.alias("since"), F.explode(F.sequence(
-        slice_of(F.to_date(since)), slice_of(F.to_date("opened_at")))).alias("slice"))
+    asked = reviews.select("account_id", F.explode(F.sequence(
+        slice_of(F.to_date(F.col("opened_at") - window)), slice_of(F.to_date("opened_at")))).alias("slice")).distinct()
+    seen = (known.select("begin", "end", "usd", slice_of(F.to_date("created_at")).alias("slice"), F.inline(legs))
+            .join(asked, ["account_id", "slice"], "left_semi").drop("slice"))
+
+    # A counterparty counts once, so of overlapping spans only the part after the earlier ones adds to it.
+    earlier = Window.partitionBy("account_id", "other").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
     fraud_since = (reviews.filter((F.col("outcome") == "fraud") & F.col("closed_at").isNotNull())
                    .groupBy(F.col("account_id").alias("other")).agg(F.min("closed_at").alias("fraud_since")))
-    partners = (asked.join(moves, ["account_id", "slice"])
-                .filter((F.col("created_at") >= F.col("since")) & (F.col("created_at") < F.col("opened_at"))
-                        & (F.col("ingested_at") < F.col("opened_at"))
-                        & (F.col("corrected_at").isNull() | (F.col("corrected_at") >= F.col("opened_at"))))
-                .groupBy("review_id", "opened_at", "other")
-                .agg(*[F.sum(c).alias(c) for c in ("i", "o", "usd_in", "usd_out")])
-                .join(fraud_since, "other", "left"))
-    facts = partners.groupBy("review_id").agg(
-        F.sum("i").alias("n_in"), F.sum("o").alias("n_out"), F.sum("usd_in").alias("usd_in"),
-        F.sum("usd_out").alias("usd_out"), F.count(F.lit(1)).alias("n_counterparties"),
-        F.count_if(F.col("fraud_since") < F.col("opened_at")).alias("n_fraud_counterparties"))
+    spans = (seen.withColumn("met", F.greatest("begin", F.max("end").over(earlier)))
+             .withColumn("met", F.when(F.col("met") < F.col("end"), F.col("met")))
+             .join(fraud_since, "other", "left")
+             .withColumn("met_fraud", F.when(F.col("met").isNotNull() & (F.col("fraud_since") < F.col("end")),
+                                             F.greatest("met", "fraud_since"))))
+
+    def change(since: str, by: Column) -> Column:
+        return F.when(F.col("at") == F.col(since), by).when(F.col(since).isNotNull() & (F.col("at") == F.col("end")), -by)
+
+    one = F.lit(1)
+    moments = F.array_distinct(F.array_compact(F.array("begin", "met", "met_fraud", "end")))
+    changes = spans.withColumn("at", F.explode(moments)).select(
+        "account_id", "at",
+        F.when(F.col("incoming"), change("begin", one)).alias("n_in"), F.when(~F.col("incoming"), change("begin", one)).alias("n_out"),
+        F.when(F.col("incoming"), change("begin", F.col("usd"))).alias("usd_in"),
+        F.when(~F.col("incoming"), change("begin", F.col("usd"))).alias("usd_out"),
+        change("met", one).alias("n_counterparties"), change("met_fraud", one).alias("n_fraud_counterparties"))
+    sums = changes.columns[2:]
+
+    # Sums run within each day, reviews before changes of the same instant, and are carried over days.
+    marks = (changes.unionByName(reviews.select("review_id", "account_id", F.col("opened_at").alias("at")), allowMissingColumns=True)
+             .withColumn("day", F.unix_date(F.to_date("at"))))
+    today = Window.partitionBy("account_id", "day").orderBy("at", F.col("review_id").isNull())
+    stands = (marks.select("review_id", "account_id", "day", F.lead("at").over(today).isNull().alias("last"),
+                           *[F.sum(c).over(today.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in sums])
+              .filter(F.col("last") | F.col("review_id").isNotNull()))
+    days_before = Window.partitionBy("account_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    facts = stands.select("review_id", *[
+        (F.coalesce(c, F.lit(0)) + F.coalesce(F.sum(F.when(F.col("last"), F.col(c))).over(days_before), F.lit(0))).alias(c)
+        for c in sums]).filter(F.col("review_id").isNotNull())
+    # A review that is listed twice keeps its two rows, each with the transfers of both and every counterparty once.
+    facts = facts.groupBy("review_id").agg(*[F.sum(c).alias(c) for c in sums[:4]], *[F.max(c).alias(c) for c in sums[4:]])
     # openings sort before closings of the same instant, so only earlier closings count
     events = F.array(F.struct(F.col("opened_at").alias("at"), F.lit(0).alias("closing")),
                      F.struct(F.col("closed_at").alias("at"), F.lit(1).alias("closing")))
